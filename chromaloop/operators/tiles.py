@@ -131,14 +131,23 @@ def onnx_model(path: str) -> TileModel:
     return run
 
 
+# Windows are scored in blocks of BLOCK x BLOCK neighbouring windows: one
+# Python call and one model call per block, and never more than
+# BLOCK**2 * size**2 cells (32 MB of float64 at the defaults) in a group,
+# however large the matrix.
+BLOCK = 16
+
+
 def score_tiles(
     cells: DataFrame, model: TileModel, size: int = TILE_SIZE
 ) -> DataFrame:
     """Apply ``model`` to each dense tile; one prediction per emitted cell and window.
 
     ``cells`` comes from :func:`tile_cells`.  Absent cells of a tile are 0.
+    Tiles are grouped by block of windows, stacked into one array and scored
+    with one model call.
     """
-    key = [*MATRIX_KEY, "ti", "tj"]
+    key = [*MATRIX_KEY, "bi", "bj"]
     out_schema = T.StructType(
         [
             T.StructField("sample", T.StringType()),
@@ -150,13 +159,17 @@ def score_tiles(
         ]
     )
 
-    def score_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        li = pdf["li"].to_numpy()
-        lj = pdf["lj"].to_numpy()
-        tile = np.zeros((1, size, size), dtype=np.float64)
-        values = pdf["v"].to_numpy(dtype=np.float64, na_value=0.0)
-        tile[0, li, lj] = np.nan_to_num(values, nan=0.0)
-        pred = np.asarray(model(tile), dtype=np.float64).reshape(size, size)
+    def score_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        tile_ids, tile_index = np.unique(
+            pdf[["ti", "tj"]].to_numpy(dtype=np.int64), axis=0, return_inverse=True
+        )
+        tile_index = tile_index.reshape(-1)
+        li = pdf["li"].to_numpy(dtype=np.int64)
+        lj = pdf["lj"].to_numpy(dtype=np.int64)
+        stack = np.zeros((len(tile_ids), size, size), dtype=np.float64)
+        values = pd.to_numeric(pdf["v"], errors="coerce").to_numpy(dtype=np.float64)
+        stack[tile_index, li, lj] = np.nan_to_num(values, nan=0.0)
+        pred = np.asarray(model(stack), dtype=np.float64).reshape(stack.shape)
         emit = pdf["emit"].to_numpy(dtype=bool)
         return pd.DataFrame(
             {
@@ -165,13 +178,19 @@ def score_tiles(
                 "res": pdf["res"].to_numpy()[emit],
                 "bin1": pdf["i"].to_numpy()[emit],
                 "bin2": pdf["j"].to_numpy()[emit],
-                "score": pred[li[emit], lj[emit]],
+                "score": pred[tile_index[emit], li[emit], lj[emit]],
             }
         )
 
-    return cells.select(*key, "i", "j", "li", "lj", "v", "emit").groupBy(*key).applyInPandas(
-        score_one, out_schema
+    blocked = cells.select(
+        *MATRIX_KEY, "ti", "tj", "i", "j", "li", "lj", "v", "emit"
+    ).withColumns(
+        {
+            "bi": floor_div(F.col("ti"), BLOCK),
+            "bj": floor_div(F.col("tj"), BLOCK),
+        }
     )
+    return blocked.groupBy(*key).applyInPandas(score_block, out_schema)
 
 
 def stitch(predictions: DataFrame) -> DataFrame:
