@@ -16,10 +16,13 @@ aggregate with map-side combine.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,10 +52,12 @@ def tile_assignments(pixels: DataFrame, size: int = TILE_SIZE, step: int = TILE_
     ).select(*PIXEL_KEY, "ti", F.explode(covering_windows(F.col("bin2"), size, step)).alias("tj"))
 
 
-def mirrored_cells(pixels: DataFrame, value: str) -> DataFrame:
+def mirrored_cells(pixels: DataFrame, value: str, extra: list[str] | None = None) -> DataFrame:
     """Cells ``(i, j, value, emit)`` of the symmetric matrix; ``emit`` marks the input orientation."""
+    extra = extra or []
     upper = pixels.select(
         *MATRIX_KEY,
+        *extra,
         F.col("bin1").alias("i"),
         F.col("bin2").alias("j"),
         F.col(value).alias("v"),
@@ -60,6 +65,7 @@ def mirrored_cells(pixels: DataFrame, value: str) -> DataFrame:
     )
     lower = pixels.filter(F.col("bin1") != F.col("bin2")).select(
         *MATRIX_KEY,
+        *extra,
         F.col("bin2").alias("i"),
         F.col("bin1").alias("j"),
         F.col(value).alias("v"),
@@ -68,9 +74,11 @@ def mirrored_cells(pixels: DataFrame, value: str) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def tile_cells(pixels: DataFrame, value: str, size: int = TILE_SIZE, step: int = TILE_STEP) -> DataFrame:
+def tile_cells(
+    pixels: DataFrame, value: str, size: int = TILE_SIZE, step: int = TILE_STEP, extra: list[str] | None = None
+) -> DataFrame:
     """Every mirrored cell once per window covering it, with in-window coordinates ``li, lj``."""
-    cells = mirrored_cells(pixels, value)
+    cells = mirrored_cells(pixels, value, extra)
     return (
         cells.withColumn("ti", F.explode(covering_windows(F.col("i"), size, step)))
         .withColumn("tj", F.explode(covering_windows(F.col("j"), size, step)))
@@ -106,8 +114,19 @@ def smoothing_model(tiles: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-4.0 * smooth))
 
 
-# Model loaded by each Python worker, keyed by its file path.
-_LOADED: dict[str, TileModel] = {}
+def _worker_sessions() -> dict:
+    """Models loaded by this Python process, keyed by file path.
+
+    The registry is a module in ``sys.modules``, so it outlives the task
+    that created it and every later task of a reused worker finds it.
+    """
+    name = "_chromaloop_worker_models"
+    registry = sys.modules.get(name)
+    if registry is None:
+        registry = types.ModuleType(name)
+        registry.sessions = {}
+        sys.modules[name] = registry
+    return registry.sessions
 
 
 def onnx_model(path: str) -> TileModel:
@@ -118,12 +137,13 @@ def onnx_model(path: str) -> TileModel:
     """
 
     def run(tiles: np.ndarray) -> np.ndarray:
-        session = _LOADED.get(path)
+        sessions = _worker_sessions()
+        session = sessions.get(path)
         if session is None:
             import onnxruntime
 
             session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
-            _LOADED[path] = session
+            sessions[path] = session
         name = session.get_inputs()[0].name
         out = session.run(None, {name: tiles[:, None, :, :].astype(np.float32)})[0]
         return np.asarray(out, dtype=np.float64).reshape(tiles.shape)
@@ -139,15 +159,27 @@ BLOCK = 16
 
 
 def score_tiles(
-    cells: DataFrame, model: TileModel, size: int = TILE_SIZE
+    cells: DataFrame,
+    model: TileModel | dict[str, TileModel],
+    size: int = TILE_SIZE,
+    model_col: str | None = None,
+    default: TileModel | None = None,
 ) -> DataFrame:
     """Apply ``model`` to each dense tile; one prediction per emitted cell and window.
 
     ``cells`` comes from :func:`tile_cells`.  Absent cells of a tile are 0.
     Tiles are grouped by block of windows, stacked into one array and scored
-    with one model call.
+    with one model call.  With ``model_col``, ``model`` maps the names in
+    that column to models (``default`` for any other name), so matrices
+    scored with different models share one job.
     """
-    key = [*MATRIX_KEY, "bi", "bj"]
+    key = [*MATRIX_KEY, "bi", "bj", *([model_col] if model_col else [])]
+
+    def pick(pdf: pd.DataFrame) -> TileModel:
+        if model_col is None:
+            return model
+        name = pdf[model_col].iloc[0]
+        return model.get(name, default) if default is not None else model[name]
     out_schema = T.StructType(
         [
             T.StructField("sample", T.StringType()),
@@ -169,7 +201,7 @@ def score_tiles(
         stack = np.zeros((len(tile_ids), size, size), dtype=np.float64)
         values = pd.to_numeric(pdf["v"], errors="coerce").to_numpy(dtype=np.float64)
         stack[tile_index, li, lj] = np.nan_to_num(values, nan=0.0)
-        pred = np.asarray(model(stack), dtype=np.float64).reshape(stack.shape)
+        pred = np.asarray(pick(pdf)(stack), dtype=np.float64).reshape(stack.shape)
         emit = pdf["emit"].to_numpy(dtype=bool)
         return pd.DataFrame(
             {
@@ -183,7 +215,7 @@ def score_tiles(
         )
 
     blocked = cells.select(
-        *MATRIX_KEY, "ti", "tj", "i", "j", "li", "lj", "v", "emit"
+        *MATRIX_KEY, "ti", "tj", "i", "j", "li", "lj", "v", "emit", *([model_col] if model_col else [])
     ).withColumns(
         {
             "bi": floor_div(F.col("ti"), BLOCK),
@@ -207,3 +239,8 @@ def tiled_scores(
 ) -> DataFrame:
     """Per input pixel the mean model prediction over all windows covering it."""
     return stitch(score_tiles(tile_cells(pixels, value, size, step), model, size))
+
+
+# Scoring functions travel to the Python workers by value, so executors need
+# numpy, pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
