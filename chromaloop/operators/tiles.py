@@ -75,13 +75,31 @@ def mirrored_cells(pixels: DataFrame, value: str, extra: list[str] | None = None
 
 
 def tile_cells(
-    pixels: DataFrame, value: str, size: int = TILE_SIZE, step: int = TILE_STEP, extra: list[str] | None = None
+    pixels: DataFrame,
+    value: str,
+    size: int = TILE_SIZE,
+    step: int = TILE_STEP,
+    extra: list[str] | None = None,
+    max_dist: Column | int | None = None,
 ) -> DataFrame:
-    """Every mirrored cell once per window covering it, with in-window coordinates ``li, lj``."""
+    """Every mirrored cell once per window covering it, with in-window coordinates ``li, lj``.
+
+    With ``max_dist`` (in bins, a number or a column), only pixels at most
+    that far from the diagonal enter, and only windows whose offset from the
+    diagonal, ``|ti - tj| * step``, is within it: the band a loop caller
+    looks at.  Without it every window holding a pixel is scored.
+    """
+    if max_dist is not None:
+        band = max_dist if isinstance(max_dist, Column) else F.lit(int(max_dist))
+        pixels = pixels.filter(F.abs(F.col("bin2") - F.col("bin1")) <= band)
     cells = mirrored_cells(pixels, value, extra)
+    windows = cells.withColumn("ti", F.explode(covering_windows(F.col("i"), size, step))).withColumn(
+        "tj", F.explode(covering_windows(F.col("j"), size, step))
+    )
+    if max_dist is not None:
+        windows = windows.filter(F.abs(F.col("ti") - F.col("tj")) * step <= band)
     return (
-        cells.withColumn("ti", F.explode(covering_windows(F.col("i"), size, step)))
-        .withColumn("tj", F.explode(covering_windows(F.col("j"), size, step)))
+        windows
         .withColumns(
             {
                 "li": (F.col("i") - F.col("ti") * step).cast("int"),
