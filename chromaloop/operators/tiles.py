@@ -243,6 +243,73 @@ def score_tiles(
     return blocked.groupBy(*key).applyInPandas(score_block, out_schema)
 
 
+def _window_range(x: Column, size: int, step: int) -> tuple[Column, Column]:
+    hi = floor_div(x, step)
+    lo = F.greatest(F.lit(0).cast("long"), floor_div(x - F.lit(size - step), step))
+    return lo, hi
+
+
+def _shared(a: Column, b: Column, size: int, step: int) -> Column:
+    """Number of windows along one axis that cover both index ``a`` and index ``b``."""
+    alo, ahi = _window_range(a, size, step)
+    blo, bhi = _window_range(b, size, step)
+    return F.greatest(F.lit(0).cast("long"), F.least(ahi, bhi) - F.greatest(alo, blo) + 1)
+
+
+def kernel_tile_scores(
+    pixels: DataFrame,
+    value: str,
+    kernel: np.ndarray,
+    size: int = TILE_SIZE,
+    step: int = TILE_STEP,
+) -> DataFrame:
+    """Tiled scores of a convolution model, computed exactly without densifying tiles.
+
+    For a model whose prediction at a cell is ``sum(kernel[d] * cell[p + d])``
+    over the in-window neighbours (a box mean, a Gaussian blur), the mean
+    prediction over the windows covering pixel ``p`` equals
+    ``sum_d kernel[d] * v(p + d) * shared(p, p + d) / windows(p)``, where
+    ``shared`` counts the windows holding both cells.  That is an equi-join
+    of the mirrored cells, shifted by each kernel offset, onto the pixels:
+    it runs in the JVM and its cost follows the number of pixels, not of
+    tiles.  It returns exactly what :func:`tiled_scores` returns for the
+    same model.
+    """
+    k = np.asarray(kernel, dtype=np.float64)
+    ri, rj = k.shape[0] // 2, k.shape[1] // 2
+    offsets = [
+        F.struct(F.lit(di).cast("long").alias("di"), F.lit(dj).cast("long").alias("dj"), F.lit(float(k[di + ri, dj + rj])).alias("w"))
+        for di in range(-ri, ri + 1)
+        for dj in range(-rj, rj + 1)
+        if k[di + ri, dj + rj] != 0
+    ]
+    cells = mirrored_cells(pixels, value).select(
+        *MATRIX_KEY, "i", "j", F.coalesce(F.col("v"), F.lit(0.0)).alias("v"),
+        F.explode(F.array(*offsets)).alias("o"),
+    )
+    shifted = cells.select(
+        *MATRIX_KEY,
+        (F.col("i") - F.col("o.di")).alias("bin1"),
+        (F.col("j") - F.col("o.dj")).alias("bin2"),
+        "i",
+        "j",
+        (F.col("v") * F.col("o.w")).alias("wv"),
+    )
+    targets = pixels.select(*PIXEL_KEY)
+    joined = shifted.join(targets, PIXEL_KEY)
+    n1 = _shared(F.col("bin1"), F.col("bin1"), size, step)
+    n2 = _shared(F.col("bin2"), F.col("bin2"), size, step)
+    contribution = F.col("wv") * _shared(F.col("bin1"), F.col("i"), size, step) * _shared(
+        F.col("bin2"), F.col("j"), size, step
+    )
+    return joined.groupBy(*PIXEL_KEY).agg(
+        (F.sum(contribution) / F.first(n1 * n2)).alias("score")
+    )
+
+
+BOX_MEAN_KERNEL = np.full((3, 3), 1.0 / 9.0)
+
+
 def stitch(predictions: DataFrame) -> DataFrame:
     """Average the predictions of overlapping windows per pixel."""
     return predictions.groupBy(*PIXEL_KEY).agg(F.avg("score").alias("score"))

@@ -34,3 +34,17 @@ def test_box_mean_uses_mirror_and_window_edges(spark):
     df = spark.createDataFrame([("S", "c", 5000, 0, 1, 9.0)], PIXELS)
     got = tiles.tiled_scores(df, "ratio", tiles.box_mean_model).collect()
     assert [(r.bin1, r.bin2, r.score) for r in got] == [(0, 1, 2.0)]
+
+
+def test_kernel_path_equals_dense_tiles(spark):
+    rng = np.random.default_rng(11)
+    rows = {}
+    for _ in range(400):
+        i = int(rng.integers(0, 260))
+        j = i + int(rng.integers(0, 160))
+        rows[(i, j)] = ("S", "c", 5000, i, j, float(rng.random()) if rng.random() > 0.05 else None)
+    df = spark.createDataFrame(list(rows.values()), PIXELS)
+    dense = {(r.bin1, r.bin2): r.score for r in tiles.tiled_scores(df, "ratio", tiles.box_mean_model).collect()}
+    sparse = {(r.bin1, r.bin2): r.score for r in tiles.kernel_tile_scores(df, "ratio", tiles.BOX_MEAN_KERNEL).collect()}
+    assert dense.keys() == sparse.keys()
+    assert all(abs(dense[k] - sparse[k]) < 1e-12 for k in dense)
