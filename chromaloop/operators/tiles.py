@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -120,16 +121,66 @@ def box_mean_model(tiles: np.ndarray) -> np.ndarray:
     return out / 9.0
 
 
-def smoothing_model(tiles: np.ndarray) -> np.ndarray:
-    """Stand-in denoiser: 5x5 binomial smoothing of log signal, squashed to (0, 1)."""
-    kernel = np.array([1.0, 4.0, 6.0, 4.0, 1.0]) / 16.0
-    x = np.log(np.clip(tiles, 1e-9, None))
-    x = np.where(tiles > 0, x, 0.0)
-    padded = np.pad(x, ((0, 0), (2, 2), (2, 2)))
-    n, h, w = tiles.shape
-    rows = sum(kernel[k] * padded[:, k : k + h, :] for k in range(5))
-    smooth = sum(kernel[k] * rows[:, :, k : k + w] for k in range(5))
-    return 1.0 / (1.0 + np.exp(-4.0 * smooth))
+def _convolve(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """Zero-padded 2-D correlation of every tile with ``kernel`` (odd shape), inside the tile."""
+    ri, rj = kernel.shape[0] // 2, kernel.shape[1] // 2
+    padded = np.pad(x, ((0, 0), (ri, ri), (rj, rj)))
+    n, h, w = x.shape
+    out = np.zeros_like(x, dtype=np.float64)
+    for a in range(kernel.shape[0]):
+        for b in range(kernel.shape[1]):
+            if kernel[a, b] != 0:
+                out += kernel[a, b] * padded[:, a : a + h, b : b + w]
+    return out
+
+
+@dataclass(frozen=True)
+class ConvolutionModel:
+    """A model that maps cells pointwise, correlates with a kernel inside the tile, and maps again.
+
+    ``pre`` must send 0 to 0, so absent cells stay absent.  The numpy
+    functions serve dense tiles; the column functions let
+    :func:`convolution_tile_scores` compute the same scores in the JVM.
+    """
+
+    kernel: np.ndarray
+    pre: Callable[[np.ndarray], np.ndarray] | None = None
+    post: Callable[[np.ndarray], np.ndarray] | None = None
+    pre_col: Callable[[Column], Column] | None = None
+    post_col: Callable[[Column], Column] | None = None
+
+    def __call__(self, tiles: np.ndarray) -> np.ndarray:
+        x = self.pre(tiles) if self.pre else tiles
+        y = _convolve(x, np.asarray(self.kernel, dtype=np.float64))
+        return self.post(y) if self.post else y
+
+
+def _log_positive(x: np.ndarray) -> np.ndarray:
+    return np.where(x > 0, np.log(np.where(x > 0, x, 1.0)), 0.0)
+
+
+def _log_positive_col(c: Column) -> Column:
+    return F.when(c > 0, F.log(c)).otherwise(F.lit(0.0))
+
+
+def _squash(x: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-4.0 * x))
+
+
+def _squash_col(c: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-4.0) * c))
+
+
+# 5x5 binomial smoothing kernel (outer product of 1 4 6 4 1 over 16).
+BINOMIAL_KERNEL = np.outer([1.0, 4.0, 6.0, 4.0, 1.0], [1.0, 4.0, 6.0, 4.0, 1.0]) / 256.0
+BOX_MEAN_KERNEL = np.full((3, 3), 1.0 / 9.0)
+
+# Stand-in denoiser: log signal smoothed with the binomial kernel, squashed to (0, 1).
+smoothing_model = ConvolutionModel(
+    BINOMIAL_KERNEL, pre=_log_positive, post=_squash, pre_col=_log_positive_col, post_col=_squash_col
+)
+# The 3x3 box mean as a convolution model.
+box_mean_convolution = ConvolutionModel(BOX_MEAN_KERNEL)
 
 
 def _worker_sessions() -> dict:
@@ -307,7 +358,75 @@ def kernel_tile_scores(
     )
 
 
-BOX_MEAN_KERNEL = np.full((3, 3), 1.0 / 9.0)
+def convolution_tile_scores(
+    pixels: DataFrame,
+    value: str,
+    model: ConvolutionModel,
+    size: int = TILE_SIZE,
+    step: int = TILE_STEP,
+    max_dist: Column | int | None = None,
+) -> DataFrame:
+    """Tiled scores of a :class:`ConvolutionModel`, computed per window in the JVM.
+
+    Returns what :func:`tiled_scores` returns for the same model and band.
+    Each input cell is shifted by every kernel offset and joined to the
+    pixels it reaches (an equi-join, so only present neighbours produce
+    rows); the weighted values are summed per pixel and covering window,
+    keeping only neighbours inside that window; ``post`` maps every window's
+    sum and the pixel's score is the mean over its windows.
+    """
+    band = None
+    if max_dist is not None:
+        band = max_dist if isinstance(max_dist, Column) else F.lit(int(max_dist))
+        pixels = pixels.filter(F.abs(F.col("bin2") - F.col("bin1")) <= band)
+    k = np.asarray(model.kernel, dtype=np.float64)
+    ri, rj = k.shape[0] // 2, k.shape[1] // 2
+    offsets = [
+        F.struct(
+            F.lit(a - ri).cast("long").alias("di"),
+            F.lit(b - rj).cast("long").alias("dj"),
+            F.lit(float(k[a, b])).alias("w"),
+        )
+        for a in range(k.shape[0])
+        for b in range(k.shape[1])
+        if k[a, b] != 0
+    ]
+    v = F.coalesce(F.col("v"), F.lit(0.0))
+    x = model.pre_col(v) if model.pre_col else v
+    cells = mirrored_cells(pixels, value).select(
+        *MATRIX_KEY, "i", "j", x.alias("x"), F.explode(F.array(*offsets)).alias("o")
+    )
+    shifted = cells.select(
+        *MATRIX_KEY,
+        (F.col("i") - F.col("o.di")).alias("bin1"),
+        (F.col("j") - F.col("o.dj")).alias("bin2"),
+        "i",
+        "j",
+        (F.col("x") * F.col("o.w")).alias("wx"),
+    )
+    targets = pixels.select(*PIXEL_KEY)
+    windows = targets.withColumn("ti", F.explode(covering_windows(F.col("bin1"), size, step))).withColumn(
+        "tj", F.explode(covering_windows(F.col("bin2"), size, step))
+    )
+    if band is not None:
+        windows = windows.filter(F.abs(F.col("ti") - F.col("tj")) * step <= band)
+    inside = (
+        (F.col("i") >= F.col("ti") * step)
+        & (F.col("i") < F.col("ti") * step + size)
+        & (F.col("j") >= F.col("tj") * step)
+        & (F.col("j") < F.col("tj") * step + size)
+    )
+    sums = (
+        shifted.join(windows, PIXEL_KEY)
+        .filter(inside)
+        .groupBy(*PIXEL_KEY, "ti", "tj")
+        .agg(F.sum("wx").alias("y"))
+    )
+    per_window = windows.join(sums, [*PIXEL_KEY, "ti", "tj"], "left").withColumn(
+        "y", F.coalesce(F.col("y"), F.lit(0.0))
+    )
+    y = model.post_col(F.col("y")) if model.post_col else F.col("y")
+    return per_window.groupBy(*PIXEL_KEY).agg(F.avg(y).alias("score"))
 
 
 def stitch(predictions: DataFrame) -> DataFrame:
@@ -326,6 +445,20 @@ def tiled_scores(
     return stitch(score_tiles(tile_cells(pixels, value, size, step), model, size))
 
 
+
+def model_scores(
+    pixels: DataFrame,
+    value: str,
+    model: TileModel,
+    size: int = TILE_SIZE,
+    step: int = TILE_STEP,
+    max_dist: Column | int | None = None,
+) -> DataFrame:
+    """Tiled, stitched scores of ``model``: in the JVM for a :class:`ConvolutionModel`, else dense tiles."""
+    if isinstance(model, ConvolutionModel):
+        return convolution_tile_scores(pixels, value, model, size, step, max_dist)
+    return stitch(score_tiles(tile_cells(pixels, value, size, step, max_dist=max_dist), model, size))
+
 # Scoring functions travel to the Python workers by value, so executors need
 # numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

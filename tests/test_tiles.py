@@ -48,3 +48,26 @@ def test_kernel_path_equals_dense_tiles(spark):
     sparse = {(r.bin1, r.bin2): r.score for r in tiles.kernel_tile_scores(df, "ratio", tiles.BOX_MEAN_KERNEL).collect()}
     assert dense.keys() == sparse.keys()
     assert all(abs(dense[k] - sparse[k]) < 1e-12 for k in dense)
+
+
+def test_convolution_path_equals_dense_tiles(spark):
+    rng = np.random.default_rng(12)
+    rows = {}
+    for _ in range(500):
+        i = int(rng.integers(0, 300))
+        j = i + int(rng.integers(0, 220))
+        rows[(i, j)] = ("S", "c", 5000, i, j, float(rng.random() * 3))
+    df = spark.createDataFrame(list(rows.values()), PIXELS)
+    for band in (None, 100):
+        dense = {
+            (r.bin1, r.bin2): r.score
+            for r in tiles.stitch(
+                tiles.score_tiles(tiles.tile_cells(df, "ratio", max_dist=band), tiles.smoothing_model)
+            ).collect()
+        }
+        jvm = {
+            (r.bin1, r.bin2): r.score
+            for r in tiles.convolution_tile_scores(df, "ratio", tiles.smoothing_model, max_dist=band).collect()
+        }
+        assert dense.keys() == jvm.keys()
+        assert all(abs(dense[k] - jvm[k]) < 1e-9 for k in dense)
