@@ -131,7 +131,8 @@ def _explode_copies(df: DataFrame, n: Column) -> DataFrame:
     blocks = df.withColumn("_n", n).filter(F.col("_n") > 0).withColumn(
         "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / _COPY_BLOCK)))
     )
-    spread = blocks.repartition(F.col("_block"), *[F.col(c) for c in CONTACT_COLUMNS[:2]])
+    # Hash the whole row with its block: a hot sample or chromosome stays spread out.
+    spread = blocks.repartition(F.col("_block"), *[F.col(c) for c in CONTACT_COLUMNS])
     size = F.least(F.lit(_COPY_BLOCK).cast("long"), F.col("_n") - F.col("_block") * _COPY_BLOCK)
     return spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
         "_n", "_block", "_i"
