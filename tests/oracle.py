@@ -32,7 +32,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}"))
+        return (2, round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}"), v)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -42,12 +42,31 @@ def _norm_value(v):
     return (5, v)
 
 
+def _close(a, b, rel: float) -> bool:
+    """Equal tags and values; floats compared unrounded within ``rel`` (rounding only orders rows)."""
+    if a[0] != b[0]:
+        return False
+    if a[0] == 2:
+        return math.isclose(a[2], b[2], rel_tol=rel, abs_tol=1e-6)
+    if a[0] == 3:
+        return len(a[1]) == len(b[1]) and all(_close(x, y, rel) for x, y in zip(a[1], b[1]))
+    return a == b
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = []
     for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm_value(v) for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda row: repr(_sort_key(row)))
+
+
+def _sort_key(value):
+    if isinstance(value, tuple) and value and value[0] == 2 and len(value) == 3:
+        return value[:2]
+    if isinstance(value, tuple):
+        return tuple(_sort_key(v) for v in value)
+    return value
 
 
 def assert_matches_sql(df, sql: str, data_dir: str, rel: float = 1e-6) -> None:
@@ -60,7 +79,4 @@ def assert_matches_sql(df, sql: str, data_dir: str, rel: float = 1e-6) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if a[0] == 2 and b[0] == 2 and isinstance(a[1], float):
-                assert math.isclose(a[1], b[1], rel_tol=rel, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)
+            assert _close(a, b, rel), (g, w)
