@@ -14,6 +14,7 @@ adaptive execution when one star centre collects a large component.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation
@@ -23,6 +24,8 @@ from chromaloop.session import cut_lineage
 
 MAX_ROUNDS = 64
 
+log = logging.getLogger(__name__)
+
 
 def _large_star(edges: DataFrame, group: list[str]) -> DataFrame:
     # Every larger neighbour v of u is re-linked to the minimum of u's closed neighbourhood.
@@ -75,13 +78,14 @@ def connected_components(
     e = edges.select(
         *group, F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
     ).filter(F.col("u") != F.col("v"))
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         seen = Observation(f"components-{uuid.uuid4().hex}")
         step = _small_star(_large_star(e, group), group).observe(
             seen, F.coalesce(F.sum("changed"), F.lit(0)).alias("changed")
         )
         e = cut_lineage(step).select(*group, "u", "v")
         if seen.get["changed"] == 0:
+            log.info("connected components converged after %d rounds", round_no + 1)
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
