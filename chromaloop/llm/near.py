@@ -134,6 +134,23 @@ def _links_of(percent: int):
     return links
 
 
+def pairs_of_blocks(members: DataFrame, limit: int) -> DataFrame:
+    """Deals the members (id, label, weight) of each label to tasks: id, label, low, high.
+
+    A label whose weights add up to more than ``limit`` is cut into blocks, and a
+    task (label, low, high) gets two of them, so every two members meet in some
+    task and no task holds much more than twice the limit.
+    """
+    blocks = members.groupBy("label").agg(F.ceil(F.sum("weight") / limit).alias("n_blocks"))
+    dealt = members.join(blocks, "label").select(
+        "id",
+        "label",
+        F.pmod(F.xxhash64("id"), "n_blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"),
+    )
+    return dealt.select("id", "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -160,13 +177,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stars.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     hoods = cut_lineage(connected_components(members, stars, []), "neighbourhoods")
 
-    weights = hoods.join(first.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
-    blocks = weights.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
-    placed = hoods.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other")
-    placed = placed.select(F.col("id").alias("doc_id"), "label", "block", each).select(
-        "doc_id", "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
+    weights = hoods.join(first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("weight")), "id")
+    placed = pairs_of_blocks(weights, BLOCK_SHINGLES).withColumnRenamed("id", "doc_id")
     links = (
         texts.join(placed, "doc_id")
         .groupBy("label", "low", "high")

@@ -2,15 +2,15 @@
 
 1. Of every 16 adjoining eight-word windows the one with the smallest hash is a
    seed, so two texts that share 23 words share a seed whatever surrounds them.
-   A seed carries a byte per word for the words around it.
 2. Each seed found more than once is matched with its first occurrence only,
    so a passage that a third of all documents hold makes a match per document,
    never all pairs.
 3. Matches of a document with one earlier document are chained: a Fenwick tree
    finds, for each match, the best chain that ends before it in both texts,
    less a cost for the gap between them.
-4. Chains are aligned word by word through their gaps and out to both sides,
-   which tolerates changed, missing and added words.  Adjoining passages, also of
+4. Chains are aligned word by word, on one byte per word of either text, through
+   their gaps and out to both sides, which tolerates changed, missing and added
+   words.  Adjoining passages, also of
    different earlier documents, join; those of over 40 words count as repeated.
 """
 
@@ -29,15 +29,13 @@ from chromaloop.session import cut_lineage
 SEED_WORDS = 8
 SEED_WINDOW = 16
 MIN_WORDS = 40
-#: Words on either side of a seed that alignment can reach.
-REACH = SEED_WINDOW + SEED_WORDS
+#: Words that alignment looks at beyond a seed, and of these the words after the first difference.
+REACH, FUZZY_REACH = 256, 24
 #: Score of a seed in a chain, and costs of a gap per word of shift and per word of length.
 SEED_SCORE, SHIFT_COST, LENGTH_COST = 8.0, 0.5, 0.05
 #: Longest stretch between two seeds of one chain.
 MAX_GAP = 64
 
-SEEDS = "doc_id long, seed long, at int, before binary, after binary"
-
 
 def pick_seeds(windows: np.ndarray) -> np.ndarray:
     """Places of the smallest hash of every ``SEED_WINDOW`` adjoining windows."""
@@ -51,35 +49,32 @@ def pick_seeds(windows: np.ndarray) -> np.ndarray:
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for row, end, data, offsets in text_slices(batch.column("text")):
             words, _, _, at = hash_words(data, offsets)
             windows = window_hashes(words, SEED_WORDS)
-            brief = (words & np.uint64(0xFF)).astype(np.uint8).tobytes()
-            columns: tuple[list, ...] = ([], [], [], [], [])
-            for i in range(end - row):
-                low, high = int(at[i]), int(at[i + 1])
-                places = pick_seeds(windows[low : max(low, high - SEED_WORDS + 1)])
-                previous = np.concatenate([[0], places[:-1]])
-                following = np.concatenate([places[1:] + SEED_WORDS, [high - low]])[: len(places)]
-                columns[0].extend([ids[row + i]] * len(places))
-                columns[1].append(windows[low + places].view(np.int64))
-                columns[2].append(places)
-                for p, b, f in zip(places.tolist(), previous.tolist(), following.tolist(), strict=False):
-                    columns[3].append(brief[low + max(b, p - REACH) : low + p])
-                    columns[4].append(brief[low + p : low + min(f, p + SEED_WORDS + REACH)])
+            spans = [windows[at[i] : max(at[i], at[i + 1] - SEED_WORDS + 1)] for i in range(end - row)]
+            places = [pick_seeds(w) for w in spans]
+            seeds = np.concatenate([w[p] for w, p in zip(spans, places, strict=True)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(columns[0], pa.int64()),
-                    pa.array(np.concatenate([*columns[1], np.zeros(0, np.int64)])),
-                    pa.array(np.concatenate([*columns[2], np.zeros(0, np.int64)]).astype(np.int32)),
-                    pa.array(columns[3], pa.binary()),
-                    pa.array(columns[4], pa.binary()),
+                    pa.array(np.repeat(ids[row:end], [len(p) for p in places]).astype(np.int64)),
+                    pa.array(seeds.view(np.int64)),
+                    pa.array(np.concatenate(places).astype(np.int32)),
                 ],
-                names=["doc_id", "seed", "at", "before", "after"],
+                names=["doc_id", "seed", "at"],
             )
 
 
+def _word_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column("text")):
+            words, _, _, at = hash_words(data, offsets)
+            brief = (words & np.uint64(0xFF)).astype(np.uint8).tobytes()
+            made = pa.array([brief[at[i] : at[i + 1]] for i in range(end - row)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), made], ["doc_id", "words"])
+
+
 class FenwickMaximum:
     """Largest (score, item) over a prefix of places, with updates in between."""
 
@@ -139,70 +134,50 @@ def chain_matches(here: list[int], there: list[int]) -> list[list[int]]:
 def aligned_words(a: bytes, b: bytes, slack: int = 2) -> int:
     """Words of ``a`` that align with the start of ``b``: the best end by +1 for equal and -1 for edited words."""
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    if same == min(len(a), len(b)):
-        return same
-    best, end = same, same
-    a_rest, b_rest = a[same:], b[same:]
-    row = [-j for j in range(len(b_rest) + 1)]
-    for i, x in enumerate(a_rest, 1):
+    a, b = a[same : same + FUZZY_REACH], b[same : same + FUZZY_REACH]
+    best, end, row = 0, 0, [-j for j in range(len(b) + 1)]
+    for i, x in enumerate(a, 1):
         new = [-i]
-        for j, y in enumerate(b_rest, 1):
+        for j, y in enumerate(b, 1):
             step = row[j - 1] + (1 if x == y else -1) if abs(i - j) <= slack else -99
             new.append(max(step, row[j] - 1, new[j - 1] - 1))
         row = new
-        if same + max(row) > best:
-            best, end = same + max(row), same + i
-    return end
-
+        if max(row) > best:
+            best, end = max(row), i
+    return same + end
 
-def passages_of(here: list[int], there: list[int], contexts: list[tuple[bytes, bytes, bytes, bytes]]) -> list[tuple[int, int]]:
-    """Word ranges of one document that align with another.
 
-    ``contexts`` holds the words before and from each seed, here and there.
-    """
-    found = []
+def passages_of(here: list[int], there: list[int], a: bytes, b: bytes) -> list[tuple[int, int]]:
+    """Word ranges of text ``a`` that align with text ``b``, from the places of shared seeds in both."""
+    found: list[tuple[int, int]] = []
     for chain in chain_matches(here, there):
-        ranges = []
+        low, high = -1, -1
         for i in chain:
-            before, after, before_there, after_there = contexts[i]
-            left = aligned_words(before[::-1], before_there[::-1])
-            ranges.append([here[i] - left, here[i] + max(SEED_WORDS, aligned_words(after, after_there))])
-        joined = [ranges[0]]
-        for low, high in ranges[1:]:
-            if low - joined[-1][1] <= SEED_WORDS:
-                joined[-1][1] = max(high, joined[-1][1])
-            else:
-                joined.append([low, high])
-        found += [(low, high) for low, high in joined]
+            x, y = here[i], there[i]
+            if x + SEED_WORDS <= high:
+                continue  # the alignment has come past this seed
+            left = x - aligned_words(a[max(0, x - REACH) : x][::-1], b[max(0, y - REACH) : y][::-1])
+            x, y = x + SEED_WORDS, y + SEED_WORDS
+            right = x + aligned_words(a[x : x + REACH], b[y : y + REACH])
+            if low >= 0 and left > high + SEED_WORDS:
+                found.append((low, high))
+                low = left
+            low, high = min(left, low) if low >= 0 else left, max(right, high)
+        found.append((low, high))
     return found
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages from matches that come sorted by document, other document and place."""
-    key, rows, out = None, [], []
-
-    def flush() -> None:
-        if rows:
-            ranges = passages_of([r[0] for r in rows], [r[1] for r in rows], [r[2:] for r in rows])
-            out.extend((*key, low, high) for low, high in ranges)
-
-    def batch_of() -> pa.RecordBatch:
-        columns = zip(*out, strict=True) if out else ([], [], [], [])
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-        made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-        out.clear()
-        return pa.RecordBatch.from_arrays(made, ["doc_id", "first_id", "low", "high"])
-
     for batch in batches:
-        names = ("doc_id", "first_id", "at", "first_at", "before", "after", "first_before", "first_after")
-        for doc, first, *match in zip(*(batch.column(n).to_pylist() for n in names), strict=True):
-            if (doc, first) != key:
-                flush()
-                key, rows = (doc, first), []
-            rows.append(tuple(match))
-        yield batch_of()
-    flush()
-    yield batch_of()
+        out: list[tuple[int, int, int, int]] = []
+        columns = (batch.column(n) for n in ("doc_id", "first_id", "here", "there", "a", "b"))
+        for doc, first, *match in zip(*columns, strict=True):
+            ranges = passages_of(*(x.as_py() for x in match))
+            out += [(doc.as_py(), first.as_py(), low, high) for low, high in ranges]
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x[k] for x in out], t) for k, t in enumerate(types)], ["doc_id", "first_id", "low", "high"]
+        )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -210,31 +185,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Words are numbered from 0 over the whole text; ``end_word`` is the first word
     after the passage.  ``first_ids`` lists the documents with the smallest ids
-    that hold it.  The first occurrence of a passage is never listed; a passage
-    repeated within one document is.  Rows without doc_id or text have none.
+    that hold it.  The document that holds a passage first is never listed for it,
+    and repetition within one document doesn't count.  Rows without doc_id or text have none.
     """
     texts = docs.filter("doc_id is not null and text is not null").selectExpr(
         "cast(doc_id as long) doc_id", "cast(text as string) text"
     )
-    seeds = cut_lineage(texts.mapInArrow(_seeds, SEEDS), "seeds")
+    seeds = cut_lineage(texts.mapInArrow(_seeds, "doc_id long, seed long, at int"), "seeds")
     place = F.struct("doc_id", "at")
-    shared = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    shared = cut_lineage(
-        shared.select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")), "shared-seeds"
-    )
-    firsts = (
-        shared.join(
-            seeds.select("seed", F.col("doc_id").alias("first_id"), F.col("at").alias("first_at"), "before", "after"),
-            ["seed", "first_id", "first_at"],
-        )
-        .withColumnsRenamed({"before": "first_before", "after": "first_after"})
-        .dropDuplicates(["seed"])
+    shared = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    pairs = (
+        seeds.join(shared.select("seed", "first"), "seed")
+        .filter(F.col("doc_id") != F.col("first.doc_id"))
+        .groupBy("doc_id", F.col("first.doc_id").alias("first_id"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", F.col("first.at").alias("first_at")))).alias("places"))
     )
-    matches = seeds.join(firsts, "seed").filter("doc_id <> first_id or at <> first_at")
+    words = cut_lineage(texts.mapInArrow(_word_bytes, "doc_id long, words binary"), "words").dropDuplicates(["doc_id"])
     passages = (
-        matches.drop("seed")
-        .repartition("doc_id", "first_id")
-        .sortWithinPartitions("doc_id", "first_id", "at", "first_at")
+        pairs.select("doc_id", "first_id", F.col("places.at").alias("here"), F.col("places.first_at").alias("there"))
+        .join(words.withColumnRenamed("words", "a"), "doc_id")
+        .join(words.select(F.col("doc_id").alias("first_id"), F.col("words").alias("b")), "first_id")
         .mapInArrow(_passages, "doc_id long, first_id long, low int, high int")
     )
     in_order = Window.partitionBy("doc_id").orderBy("low", "high")

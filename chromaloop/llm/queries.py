@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chromaloop.llm import bpe, chat, exact, near, packing, passages, quality, shards, toxicity
+from chromaloop.llm import bpe, chat, exact, lines, near, packing, passages, quality, shards, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,11 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that repeat a similar line."""
+    return lines.without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with shards of near-equal bytes."""
     return shards.assign_shards(_table(spark, data_dir, "documents"))
