@@ -31,8 +31,8 @@ SEED_WINDOW = 16
 MIN_WORDS = 40
 #: Words that alignment looks at beyond a seed, and of these the words after the first difference.
 REACH, FUZZY_REACH = 256, 24
-#: Score of a seed in a chain, and costs of a gap per word of shift and per word of length.
-SEED_SCORE, SHIFT_COST, LENGTH_COST = 8.0, 0.5, 0.05
+#: Costs of a gap in a chain per word of shift and per word of length; a matched word scores 1.
+SHIFT_COST, LENGTH_COST = 0.5, 0.05
 #: Longest stretch between two seeds of one chain.
 MAX_GAP = 64
 
@@ -96,31 +96,48 @@ class FenwickMaximum:
         return found
 
 
-def chain_matches(here: list[int], there: list[int]) -> list[list[int]]:
+def joined_seeds(here: list[int], there: list[int]) -> list[tuple[int, int, int]]:
+    """Stretches (place here, place there, words) of seeds that follow each other at one shift."""
+    stretches: list[tuple[int, int, int]] = []
+    open_at: dict[int, int] = {}  # by shift, the last stretch
+    for x, y in zip(here, there, strict=True):
+        k = open_at.get(x - y)
+        if k is not None and x - sum(stretches[k][::2]) <= SEED_WORDS:
+            first, other, _ = stretches[k]
+            stretches[k] = (first, other, x + SEED_WORDS - first)
+        else:
+            open_at[x - y] = len(stretches)
+            stretches.append((x, y, SEED_WORDS))
+    return stretches
+
+
+def chain_matches(matches: list[tuple[int, int, int]]) -> list[list[int]]:
     """Chains of matches, ordered in both texts, as lists of match numbers.
 
-    ``here`` ascends.  A chain scores its seeds less ``LENGTH_COST`` per word of
-    both gaps; since that is a sum of places, one tree over the places ``there``
-    finds the best predecessor.  A gap that shifts too far or is too long to pay
-    starts a new chain.
+    Matches (place here, place there, words) come by their first place.  A chain
+    scores its words less ``LENGTH_COST`` per word of both gaps; since that is a
+    sum of places, one tree over the places there finds the best predecessor.  A
+    gap that shifts too far or is too long to pay starts a new chain.
     """
-    places = {t: i for i, t in enumerate(sorted(set(there)))}
-    tree, previous, scores = FenwickMaximum(len(places)), [-1] * len(here), [0.0] * len(here)
-    waiting: list[int] = []
-    for i, (h, t) in enumerate(zip(here, there, strict=True)):
-        while waiting and here[waiting[0]] < h:
-            j = waiting.pop(0)
-            tree.update(places[there[j]], (scores[j] + LENGTH_COST * (here[j] + there[j]), j))
+    if len(matches) == 1:
+        return [[0]]
+    places = {t: i for i, t in enumerate(sorted({m[1] for m in matches}))}
+    tree, previous, scores = FenwickMaximum(len(places)), [-1] * len(matches), [0.0] * len(matches)
+    done = 0
+    for i, (h, t, words) in enumerate(matches):
+        while matches[done][0] < h:
+            x, y, size = matches[done]
+            tree.update(places[y], (scores[done] + LENGTH_COST * (x + y + 2 * size), done))
+            done += 1
         value, j = tree.before(places[t])
-        scores[i] = SEED_SCORE
+        scores[i] = float(words)
         if j >= 0:
-            shift = abs((h - here[j]) - (t - there[j]))
-            gain = value - LENGTH_COST * (h + t) - SHIFT_COST * shift
-            if gain > 0 and max(h - here[j], t - there[j]) <= MAX_GAP:
-                previous[i], scores[i] = j, SEED_SCORE + gain
-        waiting.append(i)
-    chains, used = [], [False] * len(here)
-    for i in sorted(range(len(here)), key=lambda i: -scores[i]):
+            x, y, size = matches[j]
+            gain = value - LENGTH_COST * (h + t) - SHIFT_COST * abs((h - x) - (t - y))
+            if gain > 0 and max(h - x, t - y) - size <= MAX_GAP:
+                previous[i], scores[i] = j, words + gain
+    chains, used = [], [False] * len(matches)
+    for i in sorted(range(len(matches)), key=lambda i: -scores[i]):
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
@@ -135,29 +152,36 @@ def aligned_words(a: bytes, b: bytes, slack: int = 2) -> int:
     """Words of ``a`` that align with the start of ``b``: the best end by +1 for equal and -1 for edited words."""
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
     a, b = a[same : same + FUZZY_REACH], b[same : same + FUZZY_REACH]
-    best, end, row = 0, 0, [-j for j in range(len(b) + 1)]
-    for i, x in enumerate(a, 1):
-        new = [-i]
-        for j, y in enumerate(b, 1):
-            step = row[j - 1] + (1 if x == y else -1) if abs(i - j) <= slack else -99
-            new.append(max(step, row[j] - 1, new[j - 1] - 1))
-        row = new
-        if max(row) > best:
-            best, end = max(row), i
+    best, end, none = 0, 0, -2 * FUZZY_REACH
+    # Only shifts of up to ``slack`` words count: entry k of a row stands for the shift k - slack - 1.
+    row = [none, *([none] * slack), *[-k for k in range(slack + 1)], none]
+    for i, x in enumerate(a):
+        new = [none]
+        for k in range(1, 2 * slack + 2):
+            j = i + k - slack - 1
+            step = row[k] + (1 if x == b[j] else -1) if 0 <= j < len(b) else none
+            new.append(max(step, row[k + 1] - 1, new[k - 1] - 1))
+        new.append(none)
+        row, top = new, max(new)
+        if top > best:
+            best, end = top, i + 1
+        elif top < best - FUZZY_REACH // 3:
+            break
     return same + end
 
 
 def passages_of(here: list[int], there: list[int], a: bytes, b: bytes) -> list[tuple[int, int]]:
     """Word ranges of text ``a`` that align with text ``b``, from the places of shared seeds in both."""
     found: list[tuple[int, int]] = []
-    for chain in chain_matches(here, there):
+    matches = joined_seeds(here, there)
+    for chain in chain_matches(matches):
         low, high = -1, -1
         for i in chain:
-            x, y = here[i], there[i]
-            if x + SEED_WORDS <= high:
-                continue  # the alignment has come past this seed
-            left = x - aligned_words(a[max(0, x - REACH) : x][::-1], b[max(0, y - REACH) : y][::-1])
-            x, y = x + SEED_WORDS, y + SEED_WORDS
+            x, y, words = matches[i]
+            if x + words <= high:
+                continue  # the alignment has come past this match
+            left = x - aligned_words(a[max(0, x - REACH) : x][::-1], b[max(0, y - REACH) : y][::-1]) if x > high else low
+            x, y = x + words, y + words
             right = x + aligned_words(a[x : x + REACH], b[y : y + REACH])
             if low >= 0 and left > high + SEED_WORDS:
                 found.append((low, high))
