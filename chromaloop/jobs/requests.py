@@ -74,9 +74,14 @@ def loop_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def default_store(spark: SparkSession, base_dir: str) -> str:
-    """The result store of a data folder, inside the session's shared checkpoint folder."""
+    """The result store of a data folder, the same in every session.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names; only a session
+    without that setting keeps it in its own checkpoint folder.
+    """
     digest = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/chromaloop/loop-store-{digest}"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/chromaloop/loop-store-{digest}"
 
 
 def resume_loop_requests(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

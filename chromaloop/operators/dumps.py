@@ -99,7 +99,8 @@ def parse_position(tok: Column) -> Column:
 
 def is_fractional(tok: Column) -> Column:
     d = F.when(is_number(tok), tok.try_cast("double"))
-    return F.coalesce(F.floor(F.abs(d)) != F.abs(d), F.lit(False))
+    # The remainder stays right beyond the range of a long, where floor() would overflow.
+    return F.coalesce(d % 1 != 0, F.lit(False))
 
 
 def parse_value(tok: Column) -> Column:
@@ -259,9 +260,12 @@ ANCHOR_CHUNK = 1 << 14
 
 
 def anchors(extent: DataFrame, padding_bins: int = 200) -> DataFrame:
-    """BED rows ``start, end, bin`` for bins ``0 .. max_bin + padding_bins - 1`` of every matrix."""
+    """BED rows ``start, end, bin`` for bins ``0 .. max_bin + padding_bins - 1`` of every matrix.
+
+    A matrix whose bins all lie at or below ``-padding_bins`` has no anchors.
+    """
     n = F.col("max_bin") + F.lit(padding_bins)
-    chunks = extent.select(
+    chunks = extent.filter(n > 0).select(
         *MATRIX,
         n.alias("_n"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / ANCHOR_CHUNK).cast("long"))).alias("_c"),
