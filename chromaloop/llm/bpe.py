@@ -18,8 +18,9 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -29,8 +30,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: White space of which a neighbour or the text's end may change how it is split.
 _UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 #: Pieces and words whose ids a worker keeps before it starts afresh.
-CACHED_PIECES = 600_000
-CACHED_WORDS = 400_000
+CACHED_PIECES = 400_000
+CACHED_WORDS = 800_000
 #: Token pairs whose compatibility it keeps.
 CACHED_PAIRS = 500_000
 
@@ -67,6 +68,7 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = {i: bytes(map(to_byte.get, t)) for t, i in vocab.items() if t not in self.special}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
+        self.spelled = [self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)]
         self.parts: dict[int, tuple[int, int]] = {}
         self.made = dict.fromkeys(self.bytes, -1)
         self.merge_rank: dict[tuple[int, int], int] = {}
@@ -165,7 +167,7 @@ class Codec:
 
     def decode(self, ids: list[int]) -> str:
         """Text of token ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
 
 
 _codecs: dict[str, Codec] = {}
@@ -197,8 +199,12 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
         for batch in _slices(batches):
-            ids = [own.encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            ids, ends = [], [0]
+            for text in batch.column("text").to_pylist():
+                ids += own.encode(text or "")
+                ends.append(len(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, dtype=np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
         encode, "doc_id long, ids array<int>"
@@ -212,7 +218,9 @@ def decode_ids(tokens: DataFrame, vocabulary: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
         for batch in _slices(batches):
-            texts = [own.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            ends = batch.column("ids").offsets.to_pylist()
+            ids = batch.column("ids").values.to_numpy()[ends[0] : ends[-1]].tolist()
+            texts = [own.decode(ids[a - ends[0] : b - ends[0]]) for a, b in pairwise(ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
