@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaloop.operators import dumps as dp
+from chromaloop.plans.dump_run import loops_from_dumps
 from chromaloop.tables import read_table
 
 
@@ -46,3 +47,8 @@ def matrix_extent(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_anchors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anchor BED rows of every matrix, 200 bins past its largest joined bin."""
     return dp.anchors(matrix_extent(spark, base_dir))
+
+
+def call_loops_from_dumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loops called in every dumped matrix, each marked if it survives the merge of resolutions."""
+    return loops_from_dumps(*_dumps(spark, base_dir), read_table(spark, base_dir, "call_presets"))

@@ -125,13 +125,18 @@ def tokenized(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_lines(files: DataFrame, lines: DataFrame, bad_positions: str = "zero") -> DataFrame:
     """Typed triplets of every usable file: ``dump_id, line_no, pos1, pos2, value``.
 
     Lines whose value is missing, unparseable or NaN are dropped; infinities
-    stay; bad positions become 0 and fractions truncate toward zero.
+    stay; fractions truncate toward zero.  Bad positions become 0, or their lines
+    are dropped too if ``bad_positions`` is ``drop``.
     """
+    if bad_positions not in ("zero", "drop"):
+        raise ValueError(f"bad_positions is 'zero' or 'drop', not {bad_positions!r}")
     toks = tokenized(files, lines).filter(F.col("layout") != "invalid")
+    if bad_positions == "drop":
+        toks = toks.filter(is_number(F.col("t1")) & is_number(F.col("t2")))
     value = parse_value(F.col("tv"))
     return (
         toks.select(
@@ -209,9 +214,9 @@ def dump_matrices(files: DataFrame) -> DataFrame:
     return obs.join(oe, MATRIX, "inner")
 
 
-def join_observed_oe(files: DataFrame, lines: DataFrame) -> DataFrame:
+def join_observed_oe(files: DataFrame, lines: DataFrame, bad_positions: str = "zero") -> DataFrame:
     """Observed and O/E rows of each matrix paired on (pos1, pos2), repeats one to one in line order."""
-    parsed = parse_lines(files, lines)
+    parsed = parse_lines(files, lines, bad_positions)
     ranked = occurrence_index(parsed, ["dump_id", "pos1", "pos2"], "line_no")
     matrices = dump_matrices(files)
     obs = ranked.join(
@@ -225,13 +230,13 @@ def join_observed_oe(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def model_input_from_dumps(files: DataFrame, lines: DataFrame) -> DataFrame:
+def model_input_from_dumps(files: DataFrame, lines: DataFrame, bad_positions: str = "zero") -> DataFrame:
     """Model input rows: bins of each pair with ``observed`` and recovered ``expected``.
 
     ``expected = observed / oe`` where that is a finite number, else 0; the
     observed value itself is kept as parsed, infinities included.
     """
-    joined = join_observed_oe(files, lines)
+    joined = join_observed_oe(files, lines, bad_positions)
     res = F.col("res").cast("long")
     return joined.select(
         *MATRIX,

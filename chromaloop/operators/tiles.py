@@ -53,8 +53,13 @@ def tile_assignments(pixels: DataFrame, size: int = TILE_SIZE, step: int = TILE_
     ).select(*PIXEL_KEY, "ti", F.explode(covering_windows(F.col("bin2"), size, step)).alias("tj"))
 
 
-def mirrored_cells(pixels: DataFrame, value: str, extra: list[str] | None = None) -> DataFrame:
-    """Cells ``(i, j, value, emit)`` of the symmetric matrix; ``emit`` marks the input orientation."""
+def mirrored_cells(
+    pixels: DataFrame, value: str, extra: list[str] | None = None, reach: int | None = None
+) -> DataFrame:
+    """Cells ``(i, j, value, emit)`` of the symmetric matrix; ``emit`` marks the input orientation.
+
+    With ``reach``, mirrored cells further than that from the diagonal are left out.
+    """
     extra = extra or []
     upper = pixels.select(
         *MATRIX_KEY,
@@ -64,7 +69,10 @@ def mirrored_cells(pixels: DataFrame, value: str, extra: list[str] | None = None
         F.col(value).alias("v"),
         F.lit(True).alias("emit"),
     )
-    lower = pixels.filter(F.col("bin1") != F.col("bin2")).select(
+    mirrored = F.col("bin1") != F.col("bin2")
+    if reach is not None:
+        mirrored = mirrored & (F.col("bin2") - F.col("bin1") <= reach)
+    lower = pixels.filter(mirrored).select(
         *MATRIX_KEY,
         *extra,
         F.col("bin2").alias("i"),
@@ -334,7 +342,8 @@ def kernel_tile_scores(
         for dj in range(-rj, rj + 1)
         if k[di + ri, dj + rj] != 0
     ]
-    cells = mirrored_cells(pixels, value).select(
+    # Pixels lie on or above the diagonal; a mirrored cell further off touches none of them.
+    cells = mirrored_cells(pixels, value, reach=ri + rj).select(
         *MATRIX_KEY, "i", "j", F.coalesce(F.col("v"), F.lit(0.0)).alias("v"),
         F.explode(F.array(*offsets)).alias("o"),
     )
@@ -393,7 +402,8 @@ def convolution_tile_scores(
     ]
     v = F.coalesce(F.col("v"), F.lit(0.0))
     x = model.pre_col(v) if model.pre_col else v
-    cells = mirrored_cells(pixels, value).select(
+    # Pixels lie on or above the diagonal; a mirrored cell further off touches none of them.
+    cells = mirrored_cells(pixels, value, reach=ri + rj).select(
         *MATRIX_KEY, "i", "j", x.alias("x"), F.explode(F.array(*offsets)).alias("o")
     )
     shifted = cells.select(

@@ -1,19 +1,20 @@
 """Idempotent loading of contact deliveries into a clean contact table.
 
-The clean table is Parquet partitioned by ``batch_id``.  A delivery (any
-set of contact rows, possibly several batches, re-delivered rows or rows
-arriving days after the rest of their batch) is loaded as follows:
+The clean table is Parquet partitioned by ``batch_id``; each row carries the
+``load_id`` of the delivery that brought it.  A delivery (any set of contact
+rows, possibly several batches) is loaded as follows:
 
 1. rows are validated; rejects go to the quarantine table with a reason,
-   including rows already stored from an earlier delivery ('repeat');
-2. for every batch in the delivery, its new content is the distinct union
-   of the rows already stored for it and the delivery's usable rows;
+   including rows that another delivery has stored already ('repeat');
+2. every batch in the delivery consists of the delivery's usable rows and, unless
+   the delivery replaces its batches, of the rows that other deliveries brought;
 3. that content replaces exactly the delivery's batch partitions
    (dynamic partition overwrite), staged first in the checkpoint folder
    because a path cannot be overwritten while it is being read.
 
-Loading the same delivery twice, or restarting a load that stopped, gives
-the same table; late rows join their batch instead of replacing it.
+Rows of the same ``load_id`` are always left out of the comparison, so loading a
+delivery again, also after a stop half-way, gives the same clean table and the
+same quarantine.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chromaloop.operators.matrix import clean_contacts, contact_rejects
 from chromaloop.schemas import CONTACT_COLUMNS, CONTACTS_SCHEMA
@@ -30,18 +32,22 @@ QUARANTINE_SCHEMA = (
     "sample string, chrom1 string, pos1 bigint, chrom2 string, pos2 bigint, value double, "
     "loaded_at timestamp, reason string, batch_id bigint, load_id string"
 )
+STORED_SCHEMA = StructType([*CONTACTS_SCHEMA.fields, StructField("load_id", StringType())])
 
 
 def _stored(spark, path: str) -> DataFrame:
     try:
-        return spark.read.schema(CONTACTS_SCHEMA).parquet(path).select(*CONTACT_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], CONTACTS_SCHEMA)
+        return spark.read.schema(STORED_SCHEMA).parquet(path).select(*CONTACT_COLUMNS, "load_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORED_SCHEMA)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    """Replace the partitions of ``df``; a large one is written by several tasks."""
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *map(F.col, cols))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
@@ -55,23 +61,33 @@ def load_contacts(
     table: str,
     quarantine: str,
     load_id: str = "initial",
+    replace: bool = False,
 ) -> DataFrame:
     """Load ``delivery`` into the clean table at ``table``; returns the whole table.
 
-    ``load_id`` names the delivery in the quarantine table; a restarted load
-    with the same id overwrites its own quarantine partitions.
+    Its rows join those that earlier deliveries brought for the same batches, as
+    late rows do.  With ``replace`` they take their place: a corrected batch
+    leaves nothing of the earlier one.  A batch of which no row is usable changes
+    nothing.  ``load_id`` names the delivery; a restart uses the same name.
     """
     spark = delivery.sparkSession
-    batches = delivery.select("batch_id").distinct()
-    existing = _stored(spark, table).join(batches, "batch_id", "left_semi")
-    usable = clean_contacts(delivery, chrom_sizes)
-
-    again = usable.join(existing, CONTACT_COLUMNS, "left_semi").withColumn("reason", F.lit("repeat"))
-    rejects = contact_rejects(delivery, chrom_sizes).unionByName(again)
+    usable = clean_contacts(delivery, chrom_sizes).select(CONTACT_COLUMNS)
+    rejects = contact_rejects(delivery, chrom_sizes)
+    merged = usable.withColumn("load_id", F.lit(load_id))
+    if not replace:
+        others = (
+            _stored(spark, table)
+            .filter(F.col("load_id") != load_id)
+            .join(delivery.select("batch_id").distinct(), "batch_id", "left_semi")
+            .select(*CONTACT_COLUMNS, "load_id")
+        )
+        again = usable.join(others, CONTACT_COLUMNS, "left_semi").withColumn("reason", F.lit("repeat"))
+        rejects = rejects.unionByName(again)
+        merged = merged.join(others, CONTACT_COLUMNS, "left_anti").unionByName(others)
     # Both outputs read the stored table, so both are staged before it is overwritten.
-    merged = cut_lineage(usable.unionByName(existing).dropDuplicates(CONTACT_COLUMNS), "contact-load")
+    merged = cut_lineage(merged, "contact-load")
     rejected = cut_lineage(rejects.withColumn("load_id", F.lit(load_id)), "contact-rejects")
 
     _overwrite_partitions(merged, table, "batch_id")
     _overwrite_partitions(rejected, quarantine, "batch_id", "load_id")
-    return spark.read.schema(CONTACTS_SCHEMA).parquet(table).select(*CONTACT_COLUMNS)
+    return _stored(spark, table).select(*CONTACT_COLUMNS)

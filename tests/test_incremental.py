@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -78,6 +79,29 @@ def test_loading_in_pieces_and_twice_gives_the_clean_table(spark, sf001, scratch
     assert _rows(final) == _rows(mx.clean_contacts(contacts, sizes))
 
 
+def _delivery(spark, *values):
+    """Made-up contacts of batch 7, one per value, at positions 0, 10, 20 and so on."""
+    rows = [("s", "chr1", 10 * i, "chr1", 500, v, 7, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, CONTACTS_SCHEMA)
+
+
+def test_corrected_batch_replaces_and_late_rows_join(spark, scratch_dir):
+    sizes = spark.createDataFrame([("chr1", 1000)], "chrom string, length long")
+    table, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+
+    def load(load_id, *values, **options):
+        return sorted(r.value for r in load_contacts(_delivery(spark, *values), sizes, table, quarantine, load_id, **options).collect())
+
+    assert load("first", 1.0, 2.0) == [1.0, 2.0]
+    assert load("late", 1.0, 2.0, 3.0) == [1.0, 2.0, 3.0]
+    rejected = _rows(spark.read.parquet(quarantine).select("value", "reason", "load_id"))
+    assert rejected == [(1.0, "repeat", "late"), (2.0, "repeat", "late")]
+    # The same load once more, as after a stop, changes neither table.
+    assert load("late", 1.0, 2.0, 3.0) == [1.0, 2.0, 3.0]
+    assert _rows(spark.read.parquet(quarantine).select("value", "reason", "load_id")) == rejected
+    assert load("corrected", 5.0, replace=True) == [5.0]
+
+
 def test_store_computes_only_missing_units(spark, sf001, scratch_dir):
     reqs = read_table(spark, sf001, "loop_requests")
     presets = read_table(spark, sf001, "call_presets")
