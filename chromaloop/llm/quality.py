@@ -52,59 +52,6 @@ RULES = (
 )
 
 
-@dataclass(frozen=True)
-class Rule:
-    """``measure`` must lie between ``least`` and ``most``, both included."""
-
-    measure: str
-    least: float
-    most: float
-
-
-RULES = (
-    Rule("mean_word_chars", 2.0, 20.0),
-    Rule("symbols_per_word", 0.0, 0.1),
-    Rule("stop_word_share", 0.01, 1.0),
-    Rule("duplicate_line_share", 0.0, 0.5),
-    Rule("ellipsis_line_share", 0.0, 0.5),
-)
-
-
-def _joined_with_later(hashes: str, distance: int) -> Column:
-    """Hash of each element with the one ``distance`` places on."""
-    return F.zip_with(hashes, F.slice(hashes, distance + 1, _ALL), lambda a, b: F.xxhash64(a, b))
-
-
-def _words_in_repeats(windows: str) -> Column:
-    """Words covered by windows whose hash occurs twice or more in the text."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    starts = F.transform(
-        F.array(placed),
-        lambda s: F.array_sort(
-            F.array_distinct(
-                F.flatten(
-                    F.zip_with(
-                        s,
-                        F.slice(s, 2, _ALL),
-                        lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(
-                            F.array().cast("array<int>")
-                        ),
-                    )
-                )
-            )
-        ),
-    )
-    covered = F.transform(
-        starts,
-        lambda s: F.aggregate(
-            F.zip_with(s, F.slice(s, 2, _ALL), lambda a, b: F.least(F.lit(WINDOW_WORDS), b - a)),
-            F.lit(0).cast("long"),
-            lambda total, n: total + n,
-        ),
-    )
-    return F.element_at(covered, 1)
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once per row, however often ``body`` names it."""
     return F.element_at(F.transform(F.array(value), body), 1)
