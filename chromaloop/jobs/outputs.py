@@ -1,6 +1,6 @@
 """Jobs that write their results as files: ``(spark, base_dir, out_dir)``.
 
-Each writes under ``out_dir`` and returns nothing; the table jobs they wrap
+Each writes under ``out_dir``, where nothing may lie yet; the table jobs they wrap
 are in :mod:`calling`, :mod:`dumps`, :mod:`matrices` and :mod:`requests`.
 """
 
@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromaloop.jobs import calling, dumps, matrices, requests
 from chromaloop.operators import dumps as dp
 from chromaloop.operators import expected as exp
 from chromaloop.operators import matrix as mx
+from chromaloop.operators.merge import merge_levels
+from chromaloop.plans.calling import call_loops
+from chromaloop.schemas import BEDPE_FIELDS, DEFAULT_TOLERANCE
 from chromaloop.sources import files
 from chromaloop.tables import read_table
 
@@ -33,6 +36,43 @@ def write_merged_loops(spark: SparkSession, base_dir: str, out_dir: str) -> None
     files.write_merged(calling.merge_loop_calls(spark, base_dir), samples, f"{out_dir}/merged")
 
 
+def loop_files_from_score_files(
+    spark: SparkSession, scores_dir: str, presets: DataFrame, out_dir: str, tolerance: int = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Loop files and merged files from score files, read back line by line.
+
+    ``scores_dir`` holds lines ``bin1 bin2 score`` in folders
+    ``sample=/chrom=/res=``.  Every score set gets a loop file, and each sample a
+    file of the loops that survive merging its loop files, finest resolution
+    first.  Unreadable score lines are written to ``unreadable_scores`` and logged.
+    """
+    keys = ["sample", "chrom", "res"]
+    lines = files.parse_scores(files.read_keyed_lines(spark, scores_dir, "sample string, chrom string, res int"))
+    files.write_table(lines.filter("score is null").select(*keys, "text"), f"{out_dir}/unreadable_scores")
+    n_unreadable = spark.read.parquet(f"{out_dir}/unreadable_scores").count()
+    if n_unreadable:
+        log.error("%d score lines are unreadable; see %s/unreadable_scores", n_unreadable, out_dir)
+    scores = lines.filter("score is not null").select(*keys, "bin1", "bin2", "score")
+    files.write_bedpe(call_loops(scores, presets), lines.select(*keys).distinct(), f"{out_dir}/loops")
+
+    loops = files.read_loop_files(spark, f"{out_dir}/loops", "sample string, chr1 string, res int")
+    called = loops.filter("x1 is not null").select(
+        F.col("_sample").alias("sample"), *BEDPE_FIELDS, F.col("_res").alias("source_res")
+    )
+    merged = merge_levels(called, ["sample"], "source_res", tolerance)
+    files.write_merged(merged, loops.select(F.col("_sample").alias("sample")).distinct(), f"{out_dir}/merged")
+    fields = ["header", *BEDPE_FIELDS, "source_res"]
+    back = files.read_loop_files(spark, f"{out_dir}/merged", "sample string")
+    return loops.select(
+        F.lit("loops").alias("kind"), F.col("_sample").alias("sample"), F.col("_chr1").alias("chrom"), F.col("_res").alias("res"), *fields
+    ).unionByName(
+        back.select(
+            F.lit("merged").alias("kind"), F.col("_sample").alias("sample"), F.lit(None).cast("string").alias("chrom"),
+            F.lit(None).cast("int").alias("res"), *fields,
+        )
+    )
+
+
 def write_model_inputs_from_dumps(spark: SparkSession, base_dir: str, out_dir: str) -> int:
     """Model input TSV and anchor BED per matrix from text dumps; returns the number of unusable files.
 

@@ -278,8 +278,12 @@ def score_tiles(
         stack = np.zeros((len(tile_ids), size, size), dtype=np.float64)
         values = pd.to_numeric(pdf["v"], errors="coerce").to_numpy(dtype=np.float64)
         stack[tile_index, li, lj] = np.nan_to_num(values, nan=0.0)
-        pred = np.asarray(pick(pdf)(stack), dtype=np.float64).reshape(stack.shape)
         emit = pdf["emit"].to_numpy(dtype=bool)
+        cells, own = (tile_index[emit], li[emit], lj[emit]), pick(pdf)
+        if hasattr(own, "at_cells"):  # a model that can leave empty parts of tiles out
+            scores = own.at_cells(stack, *cells)
+        else:
+            scores = np.asarray(own(stack), dtype=np.float64).reshape(stack.shape)[cells]
         return pd.DataFrame(
             {
                 "sample": pdf["sample"].to_numpy()[emit],
@@ -287,7 +291,7 @@ def score_tiles(
                 "res": pdf["res"].to_numpy()[emit],
                 "bin1": pdf["i"].to_numpy()[emit],
                 "bin2": pdf["j"].to_numpy()[emit],
-                "score": pred[tile_index[emit], li[emit], lj[emit]],
+                "score": scores,
             }
         )
 

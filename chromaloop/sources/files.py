@@ -62,22 +62,49 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(\S+)"), 1)
 
 
-def read_scores(spark: SparkSession, paths: list[str], sample: str, chrom: str, res: int) -> DataFrame:
-    """Whitespace ``bin1 bin2 score`` files of one score set; unparseable lines are dropped."""
+def parse_scores(lines: DataFrame) -> DataFrame:
+    """``text`` of whitespace ``bin1 bin2 score`` lines as columns, all null where a line is unreadable.
+
+    Comments and blank lines are left out.
+    """
     tok = _tokens(F.col("text"))
-    rows = read_text_lines(spark, paths).filter(~F.col("text").rlike(r"^\s*(#|$)")).select(
-        F.get(tok, 0).try_cast("double").try_cast("long").alias("bin1"),
-        F.get(tok, 1).try_cast("double").try_cast("long").alias("bin2"),
-        F.get(tok, 2).try_cast("double").alias("score"),
+    bins = [F.coalesce(F.get(tok, k).try_cast("long"), F.get(tok, k).try_cast("double").try_cast("long")) for k in (0, 1)]
+    score = F.get(tok, 2).try_cast("double")
+    readable = bins[0].isNotNull() & bins[1].isNotNull() & score.isNotNull()
+    columns = {"bin1": bins[0], "bin2": bins[1], "score": score}
+    return lines.filter(~F.col("text").rlike(r"^\s*(#|$)")).withColumns(
+        {name: F.when(readable, c) for name, c in columns.items()}
+    )
+
+
+def read_scores(spark: SparkSession, paths: list[str], sample: str, chrom: str, res: int) -> DataFrame:
+    """Scores of one score set from text files; :func:`parse_scores` also shows the unreadable lines left out here."""
+    return parse_scores(read_text_lines(spark, paths)).filter("score is not null").select(
+        F.lit(sample).alias("sample"), F.lit(chrom).alias("chrom"), F.lit(int(res)).alias("res"), "bin1", "bin2", "score"
     )
-    return rows.filter(F.col("bin1").isNotNull() & F.col("bin2").isNotNull() & F.col("score").isNotNull()).select(
-        F.lit(sample).alias("sample"),
-        F.lit(chrom).alias("chrom"),
-        F.lit(int(res)).alias("res"),
-        "bin1",
-        "bin2",
-        "score",
+
+
+def read_keyed_lines(spark: SparkSession, path: str, keys: str) -> DataFrame:
+    """``text`` of files in folders such as ``sample=a/res=5000``, with their keys as columns of the types given."""
+    return spark.read.schema(f"value string, {keys}").text(path).withColumnRenamed("value", "text")
+
+
+def read_loop_files(spark: SparkSession, path: str, keys: str) -> DataFrame:
+    """Loop lines below ``path`` with the keys of their folder and the file's header line.
+
+    A file with nothing but its header gives one row without a loop; files
+    without ``source_res`` have null there.
+    """
+    lines = read_keyed_lines(spark, path, keys)
+    names = [c for c in lines.columns if c != "text"]
+    is_header = F.col("text").startswith("#")
+    parts = F.split("text", "\t")
+    fields = [(f.name, f.dataType) for f in BEDPE_SCHEMA] + [("source_res", "int")]
+    loops = lines.filter(~is_header).select(
+        *[F.col(k).alias(f"_{k}") for k in names], *[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(fields)]
     )
+    headers = lines.filter(is_header).select(*[F.col(k).alias(f"_{k}") for k in names], F.col("text").alias("header"))
+    return headers.join(loops, [f"_{k}" for k in names], "left")
 
 
 def read_bedpe(spark: SparkSession, paths: list[str], levels: list[int]) -> DataFrame:
@@ -108,7 +135,7 @@ def _write_keyed_text(
     arranged = (
         lines.repartitionByRange(*keys, *order) if range_split else lines.repartition(*keys)
     ).sortWithinPartitions(*keys, *order)
-    arranged.select(*keys, "value").write.mode("overwrite").partitionBy(*keys).text(path)
+    arranged.select(*keys, "value").write.partitionBy(*keys).text(path)
 
 
 def _bedpe_line(cols: list[str]) -> Column:
@@ -189,7 +216,7 @@ def write_dumps(dump_rows: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """A side table (quarantine, summary) as Parquet."""
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+from chromaloop.jobs.outputs import loop_files_from_score_files
 from chromaloop.sources import files as io
 from chromaloop.schemas import BEDPE_HEADER
 
@@ -57,3 +58,26 @@ def test_dump_text_files_read_back_in_line_order(spark, scratch_dir):
     f, lines = io.dump_tables(spark, files)
     got = [(r.pos1, r.pos2, r.value) for r in parse_lines(f, lines).orderBy("line_no").collect()]
     assert got == [(0, 5000, 2.0), (5000, 5000, 3.5)]
+
+
+def test_loop_files_from_score_files(spark, scratch_dir):
+    # Made-up scores: one patch makes a loop on chr1, chr2 has none; one line is unreadable on purpose.
+    patch = [f"{100 + a} {200 + b} 0.99{a}" for a in range(3) for b in range(3)]
+    for chrom, lines in (("chr1", ["# comment", "", *patch, "7 x 0.5"]), ("chr2", ["5 90 0.01"])):
+        folder = os.path.join(scratch_dir, "scores", "sample=007", f"chrom={chrom}", "res=10000")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "scores.txt"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    presets = spark.createDataFrame(
+        [(10_000, 0.9, 5, 2.0, 3)], "res int, threshold double, min_dist int, eps double, min_samples int"
+    )
+    out = os.path.join(scratch_dir, "out")
+    rows = loop_files_from_score_files(spark, os.path.join(scratch_dir, "scores"), presets, out).collect()
+    found = {(r.kind, r.sample, r.chrom, r.res, r.x1, r.y1, r.source_res) for r in rows}
+    assert found == {
+        ("loops", "007", "chr1", 10_000, 1_010_000, 2_010_000, None),
+        ("loops", "007", "chr2", 10_000, None, None, None),
+        ("merged", "007", None, None, 1_010_000, 2_010_000, 10_000),
+    }
+    assert {r.header for r in rows} == {BEDPE_HEADER, BEDPE_HEADER + "\tsource_res"}
+    assert [r.text for r in spark.read.parquet(f"{out}/unreadable_scores").collect()] == ["7 x 0.5"]
