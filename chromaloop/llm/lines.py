@@ -36,20 +36,36 @@ MIN_PERCENT = 80
 MIN_CHARS = 20
 #: Characters of a group that one task compares at once, times two.
 BLOCK_CHARS = 8_000_000
+#: SimHashes count at most so many words at a time, which a 16-bit counter holds.
+COUNTED_WORDS = 1 << 15
+
+#: Runs of characters other than letters, digits and line breaks, but for single spaces.
+_RUNS = r"[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| [^\p{L}\p{N}\n]+"
 
 SKETCH = "doc_id long, line int, n_chars int, digest long, simhash long"
 
 
 def normalised_lines(text: Column) -> Column:
     """The text in lower case with only letters, digits, single spaces and line breaks."""
-    return F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), _RUNS, " ")
+
+
+def _bit_counters() -> np.ndarray:
+    """For each half of a byte value, its four bits as 16-bit counters in one number."""
+    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.uint16)
+    return np.ascontiguousarray(bits).view(np.uint64).T.copy()
+
+
+_COUNTERS = _bit_counters()
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """SimHash of each run of word hashes: the majority of every bit."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    cuts = np.union1d(starts, np.arange(0, len(words), COUNTED_WORDS))
+    columns = np.ascontiguousarray(words.view(np.uint8).reshape(-1, 8).T)
+    counted = np.stack([np.add.reduceat(half[c], cuts) for c in columns for half in _COUNTERS], axis=1)
+    ones = np.add.reduceat(counted.view(np.uint16), np.searchsorted(cuts, starts), axis=0, dtype=np.int32)
     counts = np.diff(np.append(starts, len(words)))
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
     return np.packbits(2 * ones > counts[:, None], axis=1).reshape(-1).view(np.int64)
 
 
@@ -126,8 +142,23 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _common_start(a: str, b: str) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
 def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and replacements between two strings, all rows of a column at once as bits."""
+    """Insertions, deletions and replacements between two strings, all rows of a column at once as bits.
+
+    What both strings start or end with needs no edit and is left out first.
+    """
+    same = _common_start(a, b)
+    a, b = a[same:][::-1], b[same:][::-1]
+    same = _common_start(a, b)
+    a, b = a[same:], b[same:]
     if not a or not b:
         return len(a) + len(b)
     places: dict[str, int] = {}
@@ -165,9 +196,10 @@ def _similar_lines(group: pa.Table) -> pa.Table:
 
 def line_groups(docs: DataFrame) -> DataFrame:
     """Every line of at least ``MIN_CHARS``: doc_id, line (from 0), group, kept."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised_lines(F.col("text")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    normalised = texts.filter("doc_id is not null").withColumn("text", normalised_lines(F.col("text")))
     lines = cut_lineage(
-        texts.filter("doc_id is not null").mapInArrow(_sketch, SKETCH).filter(F.col("n_chars") >= MIN_CHARS), "lines"
+        normalised.mapInArrow(_sketch, SKETCH).filter(F.col("n_chars") >= MIN_CHARS), "lines"
     )
     place = F.struct("doc_id", "line")
     unique = cut_lineage(
@@ -195,7 +227,7 @@ def line_groups(docs: DataFrame) -> DataFrame:
     near = connected_components(members, links, []).join(unique.withColumnRenamed("digest", "id"), "id")
     placed = pairs_of_blocks(near.select("id", "label", "weight"), BLOCK_CHARS)
     wanted = near.select("id", "simhash", "first.*")
-    line = F.trim(F.get(F.split("text", "\n"), F.col("line")))
+    line = F.trim(normalised_lines(F.get(F.split("text", "\n"), F.col("line"))))
     compared = (
         texts.join(wanted, "doc_id")
         .select("id", "simhash", line.alias("text"))
