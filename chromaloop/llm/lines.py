@@ -1,22 +1,23 @@
-"""Fuzzy line deduplication: SimHash blocks, edit similarity, one occurrence per group.
+"""Fuzzy line deduplication: shared character runs, edit similarity, one occurrence per group.
 
 Lines are normalised to lower-case letters and digits.  Two lines are linked if
-their 64-bit SimHashes differ in at most three bits and their edit similarity is
-at least 80 %; linked lines form a group, of which the first occurrence stays.
-
-1. One pass gives each line a digest and a SimHash of its words; equal lines
-   collapse to one before anything is compared.
-2. A SimHash is cut into five blocks.  If three bits differ, at least two blocks
-   are untouched, so each pair of blocks is a join key and no link is missed.
-   Within a key only links that connect something new are passed on.
-3. The texts of lines that share a near SimHash are fetched, and compared within
-   their group, again without listing all pairs.
+their edit similarity is at least 80 %; linked lines form a group, of which the
+first occurrence stays.
+
+1. One pass gives each line a digest, a SimHash of its five-byte runs, and keys:
+   about 24 of its 16-byte runs, those with the smallest hashes, and for lines of
+   up to 100 bytes also 16 of its eight-byte runs.  Equal lines collapse to one
+   before anything is compared.
+2. Lines that share a key are candidates if their lengths allow the similarity
+   and their SimHashes don't rule it out.  SimHashes alone would not do: one
+   changed word in a short line moves too many bits.
+3. Candidates are compared by edit distance.  A key that many lines share lists
+   no pairs; its lines are searched together, each new line reached once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,12 @@ from chromaloop.llm.words import hash_words, mix, text_slices
 from chromaloop.operators.components import connected_components
 from chromaloop.session import cut_lineage
 
-MAX_BITS = 3
-#: First bit and width of the blocks.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+#: Bytes of a run, runs picked per line, and the longest line that has such keys.
+KEYS = [(16, 24, 1 << 40), (8, 16, 100)]
+#: SimHashes of similar lines differ in fewer bits than this, but for about one pair in a hundred.
+MAX_BITS = 28
+#: Keys with more lines than this list no pairs.
+MANY_LINES = 64
 MIN_PERCENT = 80
 #: Shorter lines, in normalised characters, are always kept.
 MIN_CHARS = 20
@@ -42,7 +46,7 @@ COUNTED_WORDS = 1 << 15
 #: Runs of characters other than letters, digits and line breaks, but for single spaces.
 _RUNS = r"[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| [^\p{L}\p{N}\n]+"
 
-SKETCH = "doc_id long, line int, n_chars int, digest long, simhash long"
+SKETCH = "doc_id long, line int, n_chars int, digest long, simhash long, keys array<long>"
 
 
 def normalised_lines(text: Column) -> Column:
@@ -69,6 +73,34 @@ def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > counts[:, None], axis=1).reshape(-1).view(np.int64)
 
 
+def _keys_and_simhashes(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Keys and SimHash of each line ``data[low:high]``; lines under ``MIN_CHARS`` have none."""
+    size = np.where(high - low >= MIN_CHARS, high - low, 0)
+    line = np.repeat(np.arange(len(low)), size)
+    at = np.arange(len(line)) + np.repeat(low - np.cumsum(size) + size, size)
+    left = high[line] - at
+    padded = np.append(data, np.zeros(16, dtype=np.uint8))
+    runs = np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(np.uint64).reshape(-1)
+    hashes = np.zeros(len(low), dtype=np.int64)
+    if len(line):
+        whole = left >= 5
+        starts = np.flatnonzero(np.diff(line[whole], prepend=-1))
+        hashes[np.flatnonzero(size)] = simhashes(mix(runs[at[whole]] << np.uint64(24)), starts)
+    keys, owners = [], []
+    for width, picked, longest in KEYS:
+        run = runs[at] if width == 8 else mix(runs[at]) ^ runs[at + 8]
+        run = mix(run ^ np.uint64(0x51ED270B76A4E3C5))
+        share = np.minimum(1, picked / np.maximum(1, size - width + 1))
+        bound = (share * 2.0**63).astype(np.uint64) * np.uint64(2) - np.uint64(1)
+        chosen = (left >= width) & (run <= bound[line]) & (size[line] <= longest)
+        keys.append(mix(run[chosen] + np.uint64(width)))
+        owners.append(line[chosen])
+    owner = np.concatenate(owners)
+    ends = np.cumsum(np.bincount(owner, minlength=len(low)))
+    flat = np.concatenate(keys)[np.argsort(owner, kind="stable")].view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(flat)), hashes
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -85,15 +117,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), opens)
             doc = np.searchsorted(offsets, first[opens], "right") - 1
             number = np.searchsorted(breaks, first[opens]) - np.searchsorted(breaks, offsets[doc])
+            keys, hashes = _keys_and_simhashes(data, first[opens], end[closes - 1])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids[row + doc].astype(np.int64)),
                     pa.array(number.astype(np.int32)),
                     pa.array((end[closes - 1] - first[opens]).astype(np.int32)),
                     pa.array(digest.view(np.int64)),
-                    pa.array(simhashes(words, opens)),
+                    pa.array(hashes),
+                    keys,
                 ],
-                names=["doc_id", "line", "n_chars", "digest", "simhash"],
+                names=["doc_id", "line", "n_chars", "digest", "simhash", "keys"],
             )
 
 
@@ -111,29 +145,52 @@ def spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
     return links
 
 
-def _near_simhashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among the rows of each key; rows come sorted by key."""
-    kept = None
+def _may_be_similar(sizes: np.ndarray, hashes: np.ndarray, one: np.ndarray | int, other: np.ndarray) -> np.ndarray:
+    """Whether lengths and SimHashes leave room for the least similarity."""
+    least, most = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
+    # A changed character may differ in bytes, so lengths in bytes get some room.
+    fits = 100 * least >= (MIN_PERCENT - 10) * most
+    return fits & (np.bitwise_count((hashes[one] ^ hashes[other]).view(np.uint64)) <= MAX_BITS)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines (src, dst) that share a key; rows come sorted by key.
+
+    Of a key with over ``MANY_LINES`` lines, each line is returned as src with the key instead of dst.
+    """
+    kept = np.zeros((4, 0), dtype=np.int64)
     for batch in _with_end(batches):
-        rows = kept if batch is None else np.stack([c.to_numpy() for c in batch.columns])
-        if batch is not None and kept is not None:
-            rows = np.concatenate([kept, rows], axis=1)
-        if rows is None or not rows.shape[1]:
+        rows = kept
+        if batch is not None:
+            rows = np.concatenate([kept, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if not rows.shape[1]:
             continue
-        changes = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)) + 1
-        bounds = [0, *changes.tolist(), rows.shape[1]]
+        starts = np.flatnonzero(np.diff(rows[0], prepend=~rows[0, 0]))
         if batch is not None:  # the last key may go on in the next batch
-            kept, bounds = rows[:, bounds[-2] :], bounds[:-1]
-        links: list[tuple[int, int]] = []
-        for low, high in zip(bounds, bounds[1:], strict=False):
-            if high - low > 1:
-                digests, hashes = rows[2, low:high], rows[3, low:high]
-                found = spanning_links(
-                    high - low, lambda i, left, h=hashes: np.bitwise_count(h[left] ^ h[i]) <= MAX_BITS
-                )
-                links += [(int(digests[a]), int(digests[b])) for a, b in found]
+            kept, rows, starts = rows[:, starts[-1] :], rows[:, : starts[-1]], starts[:-1]
+        key, digests, sizes, hashes = rows
+        counts = np.diff(np.append(starts, len(key)))
+        count = np.repeat(counts, counts)
+        many = np.flatnonzero(count > MANY_LINES)
+        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        left, step = np.flatnonzero((count > 1) & (count <= MANY_LINES)), 1
+        while len(left):
+            left = left[left + step < len(key)]
+            left = left[key[left] == key[left + step]]
+            near = left[_may_be_similar(sizes, hashes, left, left + step)]
+            pairs.append(np.stack([digests[near], digests[near + step]]))
+            step += 1
+        src, dst = np.concatenate(pairs, axis=1)
+        src, dst = np.minimum(src, dst), np.maximum(src, dst)
+        src, dst = np.unique(np.stack([src, dst])[:, src != dst], axis=1)
+        none = pa.nulls(len(many), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["src", "dst"]
+            [
+                pa.array(np.concatenate([src, digests[many]])),
+                pa.concat_arrays([pa.array(dst), none]),
+                pa.concat_arrays([pa.nulls(len(src), pa.int64()), pa.array(key[many])]),
+            ],
+            names=["src", "dst", "key"],
         )
 
 
@@ -176,68 +233,97 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def similar(a: str, b: str) -> bool:
+    """Whether the edit distance is at most a fifth of the longer string."""
+    allowed = (100 - MIN_PERCENT) * max(len(a), len(b))
+    return 100 * abs(len(a) - len(b)) <= allowed and 100 * edit_distance(a, b) <= allowed
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs with similar texts, without those whose lines a chain of earlier pairs connects."""
+    for batch in batches:
+        above: dict[int, int] = {}
+
+        def top(x: int, above: dict[int, int] = above) -> int:
+            while (up := above.get(x, x)) != x:
+                above[x] = above.get(up, up)
+                x = up
+            return x
+
+        links = []
+        for src, dst, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            one, other = top(src), top(dst)
+            if one != other and similar(a, b):
+                above[one] = other
+                links.append((src, dst))
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
+
+
 def _similar_lines(group: pa.Table) -> pa.Table:
-    digests, hashes = (group.column(c).to_numpy() for c in ("digest", "simhash"))
+    digests, sizes, hashes = (group.column(c).to_numpy() for c in ("digest", "n_chars", "simhash"))
     texts = group.column("text").to_pylist()
 
     def near(one: int, left: np.ndarray) -> np.ndarray:
-        found = np.bitwise_count(hashes[left] ^ hashes[one]) <= MAX_BITS
+        found = _may_be_similar(sizes, hashes, one, left)
         for k in np.flatnonzero(found):
-            a, b = texts[one], texts[left[k]]
-            most = max(len(a), len(b))
-            found[k] = 100 * abs(len(a) - len(b)) <= (100 - MIN_PERCENT) * most and (
-                100 * edit_distance(a, b) <= (100 - MIN_PERCENT) * most
-            )
+            found[k] = similar(texts[one], texts[left[k]])
         return found
 
     links = spanning_links(len(texts), near)
     return pa.table({name: pa.array([int(digests[x[k]]) for x in links], pa.int64()) for k, name in enumerate(("src", "dst"))})
 
 
+def _line_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """digest and normalised text of the lines at ``places`` (digest, doc_id, line)."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "line")).alias("wanted"))
+    # The array around the split text makes Spark split it once, not for every line.
+    found = F.transform(
+        F.array(F.split("text", "\n")),
+        lambda of: F.transform("wanted", lambda w: F.struct(w["digest"].alias("digest"), F.trim(F.get(of, w["line"])).alias("text"))),
+    )
+    return texts.join(wanted, "doc_id").select(F.explode(F.flatten(found)).alias("found")).select("found.*").dropDuplicates(["digest"])
+
+
 def line_groups(docs: DataFrame) -> DataFrame:
     """Every line of at least ``MIN_CHARS``: doc_id, line (from 0), group, kept."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     normalised = texts.filter("doc_id is not null").withColumn("text", normalised_lines(F.col("text")))
-    lines = cut_lineage(
-        normalised.mapInArrow(_sketch, SKETCH).filter(F.col("n_chars") >= MIN_CHARS), "lines"
-    )
+    sketches = cut_lineage(normalised.mapInArrow(_sketch, SKETCH), "lines")
+    lines = sketches.filter(F.col("n_chars") >= MIN_CHARS).select("doc_id", "line", "digest")
     place = F.struct("doc_id", "line")
-    unique = cut_lineage(
-        lines.groupBy("digest").agg(F.min("simhash").alias("simhash"), F.min("n_chars").alias("weight"), F.min(place).alias("first")),
-        "unique-lines",
+    first = lines.groupBy("digest").agg(F.min(place).alias("first")).select("digest", "first.*")
+    unique = sketches.join(first, ["digest", "doc_id", "line"], "left_semi")
+    keyed = unique.select(
+        F.explode("keys").alias("key"), "digest", F.col("n_chars").cast("long").alias("n_chars"), "simhash"
     )
-
-    def block(number: int) -> Column:
-        first, width = BLOCKS[number]
-        return F.shiftrightunsigned("simhash", first).bitwiseAND((1 << width) - 1)
-
-    keys = [
-        F.struct(F.lit(i).cast("long").alias("pair"), F.shiftleft(block(a), 13).bitwiseOR(block(b)).alias("value"))
-        for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), len(BLOCKS) - MAX_BITS))
-    ]
-    keyed = unique.select(F.explode(F.array(*keys)).alias("key"), "digest", "simhash").select("key.*", "digest", "simhash")
-    links = cut_lineage(
-        keyed.repartition("pair", "value")
-        .sortWithinPartitions("pair", "value", "digest")
-        .mapInArrow(_near_simhashes, "src long, dst long")
-        .distinct(),
-        "near-simhashes",
+    candidates = cut_lineage(
+        keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates, "src long, dst long, key long"),
+        "line-candidates",
+    )
+    pairs = candidates.filter("dst is not null").select("src", "dst").distinct()
+    crowds = candidates.filter("dst is null").select(F.col("src").alias("digest"), "key").distinct()
+    members = candidates.select(F.explode(F.array("src", "dst")).alias("id")).filter("id is not null").distinct()
+    compared = cut_lineage(
+        _line_texts(normalised, first.join(members.withColumnRenamed("id", "digest"), "digest", "left_semi")), "line-texts"
+    )
+    similar_pairs = (
+        pairs.join(compared.select(F.col("digest").alias("dst"), F.col("text").alias("b")), "dst")
+        .join(compared.select(F.col("digest").alias("src"), F.col("text").alias("a")), "src")
+        .select("src", "dst", "a", "b")
+        .mapInArrow(_similar_pairs, "src long, dst long")
     )
-    members = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    near = connected_components(members, links, []).join(unique.withColumnRenamed("digest", "id"), "id")
-    placed = pairs_of_blocks(near.select("id", "label", "weight"), BLOCK_CHARS)
-    wanted = near.select("id", "simhash", "first.*")
-    line = F.trim(normalised_lines(F.get(F.split("text", "\n"), F.col("line"))))
-    compared = (
-        texts.join(wanted, "doc_id")
-        .select("id", "simhash", line.alias("text"))
-        .dropDuplicates(["id"])
-        .join(placed, "id")
+    sizes = unique.select("digest", "n_chars", "simhash")
+    crowded = crowds.join(sizes, "digest").select(F.col("digest").alias("id"), F.col("key").alias("label"), F.col("n_chars").alias("weight"))
+    similar_crowds = (
+        pairs_of_blocks(crowded, BLOCK_CHARS)
         .withColumnRenamed("id", "digest")
+        .join(sizes, "digest")
+        .join(compared, "digest")
         .groupBy("label", "low", "high")
         .applyInArrow(_similar_lines, "src long, dst long")
     )
-    groups = connected_components(members, cut_lineage(compared, "similar-lines"), [])
+    links = cut_lineage(similar_pairs.union(similar_crowds).distinct(), "similar-lines")
+    groups = connected_components(members, links, [])
     grouped = lines.join(groups.withColumnRenamed("id", "digest"), "digest", "left").select(
         "doc_id", "line", F.coalesce("label", "digest").alias("group")
     )

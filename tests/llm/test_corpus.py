@@ -205,6 +205,31 @@ def test_similar_lines_keep_one_occurrence(spark):
     assert found[3].text is None and found[5].text == "" and found[2].n_removed == 1
 
 
+def test_lines_with_changed_words_are_similar(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(60):
+        words = prose(rng, 15 + i)
+        edited = list(words)
+        for k in range(4, len(words), 11):
+            edited[k] = "other"
+        rows += [(i, " ".join(words)), (100 + i, " ".join(edited))]
+    found = {r.doc_id: r.n_removed for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = {i: int(i >= 100 and lines.similar(rows[2 * (i - 100)][1], rows[2 * (i - 100) + 1][1])) for i in found}
+    assert sum(expected.values()) >= 55 and found == expected
+
+
+def test_many_lines_that_share_a_run_form_their_groups(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 12)
+    own = [prose(rng, 20) for _ in range(3)]
+    rows = [(i, " ".join([*shared, *own[i % 3], str(i)])) for i in range(240)]
+    groups = defaultdict(set)
+    for r in lines.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        groups[r.group].add(r.doc_id)
+    assert sorted(map(min, groups.values())) == [0, 1, 2] and {len(g) for g in groups.values()} == {80}
+
+
 def test_snapshots_of_conversations_collapse(spark):
     # Made-up turns: conversation 1 is logged after each turn as 1, 2 and 3; 4 equals 3; 5 has other words.
     said = [("user", "hello"), ("assistant", "good day"), ("user", "bye")]
