@@ -2,7 +2,8 @@
 
 Lines are normalised to lower-case letters and digits.  Two lines are linked if
 their edit similarity is at least 80 %; linked lines form a group, of which the
-first occurrence stays.
+first occurrence stays.  Short lines form groups of equal lines only, if they have
+enough words and documents to be boilerplate.
 
 1. One pass gives each line a digest, a SimHash of its five-byte runs, and keys:
    about 24 of its 16-byte runs, those with the smallest hashes, and for lines of
@@ -36,8 +37,10 @@ MAX_BITS = 28
 #: Keys with more lines than this list no pairs.
 MANY_LINES = 64
 MIN_PERCENT = 80
-#: Shorter lines, in normalised characters, are always kept.
+#: Shorter lines, in normalised bytes, are compared for equality only.
 MIN_CHARS = 20
+#: Equal short lines are boilerplate from so many words and documents on; others are fragments of text and stay.
+SHORT_WORDS, SHORT_DOCUMENTS = 3, 10
 #: Characters of a group that one task compares at once, times two.
 BLOCK_CHARS = 8_000_000
 #: SimHashes count at most so many words at a time, which a 16-bit counter holds.
@@ -46,7 +49,7 @@ COUNTED_WORDS = 1 << 15
 #: Runs of characters other than letters, digits and line breaks, but for single spaces.
 _RUNS = r"[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| [^\p{L}\p{N}\n]+"
 
-SKETCH = "doc_id long, line int, n_chars int, digest long, simhash long, keys array<long>"
+SKETCH = "doc_id long, line int, n_chars int, n_words int, digest long, simhash long, keys array<long>"
 
 
 def normalised_lines(text: Column) -> Column:
@@ -123,11 +126,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(ids[row + doc].astype(np.int64)),
                     pa.array(number.astype(np.int32)),
                     pa.array((end[closes - 1] - first[opens]).astype(np.int32)),
+                    pa.array((closes - opens).astype(np.int32)),
                     pa.array(digest.view(np.int64)),
                     pa.array(hashes),
                     keys,
                 ],
-                names=["doc_id", "line", "n_chars", "digest", "simhash", "keys"],
+                names=["doc_id", "line", "n_chars", "n_words", "digest", "simhash", "keys"],
             )
 
 
@@ -285,11 +289,19 @@ def _line_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``MIN_CHARS``: doc_id, line (from 0), group, kept."""
+    """Every line of at least ``MIN_CHARS``, and short boilerplate: doc_id, line (from 0), group, kept."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     normalised = texts.filter("doc_id is not null").withColumn("text", normalised_lines(F.col("text")))
     sketches = cut_lineage(normalised.mapInArrow(_sketch, SKETCH), "lines")
-    lines = sketches.filter(F.col("n_chars") >= MIN_CHARS).select("doc_id", "line", "digest")
+    short = sketches.filter((F.col("n_chars") < MIN_CHARS) & (F.col("n_words") >= SHORT_WORDS)).select("doc_id", "line", "digest")
+    boilerplate = (
+        short.select("digest", "doc_id").distinct().groupBy("digest").count().filter(F.col("count") >= SHORT_DOCUMENTS)
+    )
+    lines = (
+        sketches.filter(F.col("n_chars") >= MIN_CHARS)
+        .select("doc_id", "line", "digest")
+        .union(short.join(boilerplate, "digest", "left_semi").select("doc_id", "line", "digest"))
+    )
     place = F.struct("doc_id", "line")
     first = lines.groupBy("digest").agg(F.min(place).alias("first")).select("digest", "first.*")
     unique = sketches.join(first, ["digest", "doc_id", "line"], "left_semi")
@@ -335,7 +347,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` as doc_id, n_lines, n_removed and ``text`` without repeated lines.
 
     Of each group of similar lines the one in the document with the smallest id
-    stays, of these the first.  Short and empty lines stay.  Null texts stay null,
+    stays, of these the first.  Empty lines stay, and short ones that aren't boilerplate.  Null texts stay null,
     with no lines; rows without doc_id stay as they are and repeat nothing.
     """
     gone = line_groups(docs).filter("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("gone"))

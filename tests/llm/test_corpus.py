@@ -230,6 +230,12 @@ def test_many_lines_that_share_a_run_form_their_groups(spark):
     assert sorted(map(min, groups.values())) == [0, 1, 2] and {len(g) for g in groups.values()} == {80}
 
 
+def test_short_boilerplate_is_told_from_fragments(spark):
+    rows = [(i, "All rights reserved.\nof the\n" + ("in the end" if i < 3 else "")) for i in range(12)]
+    found = {r.doc_id: r.text for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t if i == 0 else t.split("\n", 1)[1] for i, t in rows}
+
+
 def test_snapshots_of_conversations_collapse(spark):
     # Made-up turns: conversation 1 is logged after each turn as 1, 2 and 3; 4 equals 3; 5 has other words.
     said = [("user", "hello"), ("assistant", "good day"), ("user", "bye")]
