@@ -1,7 +1,8 @@
 """Repeated passages: shared seeds, collinear chains and alignment.
 
-1. Of every 16 adjoining eight-word windows the one with the smallest hash is a
-   seed, so two texts that share 23 words share a seed whatever surrounds them.
+1. Of every five adjoining five-word windows the one with the smallest hash is a
+   seed, so two texts that share nine words in a row share a seed whatever
+   surrounds them, and a passage with an edit every ten words still has seeds.
 2. Each seed found more than once is matched with its first occurrence only,
    so a passage that a third of all documents hold makes a match per document,
    never all pairs.
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 from chromaloop.llm.words import SPACE_CLASS, hash_words, text_slices, window_hashes
 from chromaloop.session import cut_lineage
 
-SEED_WORDS = 8
-SEED_WINDOW = 16
+SEED_WORDS = 5
+SEED_WINDOW = 5
 MIN_WORDS = 40
-#: Words that alignment looks at beyond a seed, and of these the words after the first difference.
-REACH, FUZZY_REACH = 256, 24
+#: Words that alignment looks at beyond a seed at once, and how far its score may drop before it ends.
+REACH, DROP = 256, 8
 #: Costs of a gap in a chain per word of shift and per word of length; a matched word scores 1.
 SHIFT_COST, LENGTH_COST = 0.5, 0.05
 #: Longest stretch between two seeds of one chain.
@@ -149,10 +150,13 @@ def chain_matches(matches: list[tuple[int, int, int]]) -> list[list[int]]:
 
 
 def aligned_words(a: bytes, b: bytes, slack: int = 2) -> int:
-    """Words of ``a`` that align with the start of ``b``: the best end by +1 for equal and -1 for edited words."""
+    """Words of ``a`` that align with the start of ``b``: the best end by +1 for equal and -1 for edited words.
+
+    Alignment goes on until its score is more than ``DROP`` under the best.
+    """
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    a, b = a[same : same + FUZZY_REACH], b[same : same + FUZZY_REACH]
-    best, end, none = 0, 0, -2 * FUZZY_REACH
+    a, b = a[same:], b[same:]
+    best, end, none = 0, 0, -2 * REACH
     # Only shifts of up to ``slack`` words count: entry k of a row stands for the shift k - slack - 1.
     row = [none, *([none] * slack), *[-k for k in range(slack + 1)], none]
     for i, x in enumerate(a):
@@ -165,7 +169,7 @@ def aligned_words(a: bytes, b: bytes, slack: int = 2) -> int:
         row, top = new, max(new)
         if top > best:
             best, end = top, i + 1
-        elif top < best - FUZZY_REACH // 3:
+        elif top < best - DROP:
             break
     return same + end
 
@@ -218,12 +222,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     seeds = cut_lineage(texts.mapInArrow(_seeds, "doc_id long, seed long, at int"), "seeds")
     place = F.struct("doc_id", "at")
     shared = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    pairs = (
+    matches = (
         seeds.join(shared.select("seed", "first"), "seed")
         .filter(F.col("doc_id") != F.col("first.doc_id"))
         .groupBy("doc_id", F.col("first.doc_id").alias("first_id"))
         .agg(F.sort_array(F.collect_set(F.struct("at", F.col("first.at").alias("first_at")))).alias("places"))
     )
+    pairs = cut_lineage(matches, "shared-seeds", free_shuffles=True)
     words = cut_lineage(texts.mapInArrow(_word_bytes, "doc_id long, words binary"), "words").dropDuplicates(["doc_id"])
     passages = (
         pairs.select("doc_id", "first_id", F.col("places.at").alias("here"), F.col("places.first_at").alias("there"))

@@ -42,15 +42,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/chromaloop/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+#: Makes Spark delete the shuffle files of an execution when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def cut_lineage(df: DataFrame, name: str = "stage", free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
     This cuts the lineage of iterative jobs in one pass: ``checkpoint()`` on an
     unpersisted plan would compute it twice (once for the action, once for the
     checkpoint files).  The table lives in the cluster's shared folder, so a
-    lost executor never forces recomputation of earlier rounds.
+    lost executor never forces recomputation of earlier rounds.  With
+    ``free_shuffles`` the shuffle files of the write go as soon as it ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    if free_shuffles:
+        spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_shuffles and before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        elif free_shuffles:
+            spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path)

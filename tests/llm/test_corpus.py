@@ -174,6 +174,20 @@ def test_fuzzy_passages_are_found(spark):
     assert r.doc_id == 2 and r.first_word == 0 and abs(r.end_word - 79) <= 1
 
 
+@pytest.mark.parametrize("every", [10, 12, 15])
+def test_passages_with_regular_edits_are_found(spark, every):
+    rng = random.Random(every)
+    rows = []
+    for i in range(100):
+        passage = prose(rng, 60)
+        edited = ["other" if k % every == every // 2 else w for k, w in enumerate(passage)]
+        rows += [(i, " ".join(prose(rng, 50) + passage + prose(rng, 50)))]
+        rows += [(100 + i, " ".join(prose(rng, 50) + edited + prose(rng, 50)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    right = [r for r in found if r.first_ids == [r.doc_id - 100] and abs(r.first_word - 50) <= 6 and abs(r.end_word - 110) <= 6]
+    assert len(right) >= 98 and len(found) <= 100
+
+
 def test_packs_hold_every_character_and_no_conflict(docs, texts):
     got, capacity = defaultdict(dict), 500
     some = docs.filter("doc_id <> 106")
