@@ -311,12 +311,15 @@ def line_groups(docs: DataFrame) -> DataFrame:
     candidates = cut_lineage(
         keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates, "src long, dst long, key long"),
         "line-candidates",
+        free_shuffles=True,
     )
     pairs = candidates.filter("dst is not null").select("src", "dst").distinct()
     crowds = candidates.filter("dst is null").select(F.col("src").alias("digest"), "key").distinct()
     members = candidates.select(F.explode(F.array("src", "dst")).alias("id")).filter("id is not null").distinct()
     compared = cut_lineage(
-        _line_texts(normalised, first.join(members.withColumnRenamed("id", "digest"), "digest", "left_semi")), "line-texts"
+        _line_texts(normalised, first.join(members.withColumnRenamed("id", "digest"), "digest", "left_semi")),
+        "line-texts",
+        free_shuffles=True,
     )
     similar_pairs = (
         pairs.join(compared.select(F.col("digest").alias("dst"), F.col("text").alias("b")), "dst")
@@ -334,7 +337,9 @@ def line_groups(docs: DataFrame) -> DataFrame:
         .groupBy("label", "low", "high")
         .applyInArrow(_similar_lines, "src long, dst long")
     )
-    links = cut_lineage(similar_pairs.union(similar_crowds).distinct(), "similar-lines")
+    links = cut_lineage(similar_pairs, "similar-pairs", free_shuffles=True).union(
+        cut_lineage(similar_crowds, "similar-crowds", free_shuffles=True)
+    )
     groups = connected_components(members, links, [])
     grouped = lines.join(groups.withColumnRenamed("id", "digest"), "digest", "left").select(
         "doc_id", "line", F.coalesce("label", "digest").alias("group")
