@@ -1,40 +1,42 @@
-"""Tiled model scoring: windows over each matrix, a dense model per tile, stitching.
+"""Tiled model scoring: windows over each matrix, a model per window, averaged predictions.
 
 A matrix is cut into square windows of ``size`` bins stepped by ``step``
 bins; window ``(ti, tj)`` covers rows ``[ti*step, ti*step + size)`` and
 columns ``[tj*step, tj*step + size)``.  With the default 128 / 64 every cell
-lies in at most four windows.
-
-Window membership is column arithmetic on each axis (no join), so assigning
-pixels to tiles is one ``explode`` inside whole-stage code generation.  Only
-scoring leaves the JVM: the cells of one tile (at most ``size**2`` of them,
-whatever the matrix size) are grouped with ``applyInPandas``, densified,
-run through the model in one call and emitted as predictions for the input
-pixels of that tile.  Overlapping predictions are averaged per pixel by an
-aggregate with map-side combine.
+lies in at most four windows.  The score of a pixel is the mean of what the model
+predicts for it in all windows that cover it.
+
+The windows themselves are never shuffled.  Pixels are dealt to blocks of
+``BLOCK_STEPS`` steps on each side, and a pixel near the edge of its block also goes
+to the neighbours whose predictions it takes part in.  That border is as wide as the model
+looks: its ``radius`` if it has one, else what windows reach beyond a block.  A task
+then has all it needs to score its blocks and to average, so one exchange of
+little more than the pixels is all that scoring costs.  The lower triangle is made inside the tasks.
 """
 
 from __future__ import annotations
 
 import sys
-import types
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chromaloop.functions import floor_div
 from chromaloop.operators.matrix import MATRIX_KEY, PIXEL_KEY
 
 TILE_SIZE = 128
 TILE_STEP = 64
+#: Side of a block in steps: at most 1024 x 1024 cells and their border, about 10 MB when filled.
+BLOCK_STEPS = 16
+#: Rows that a task scores together, if its blocks are small; patches and windows that a model gets at once.
+ROWS_AT_ONCE, PATCHES_AT_ONCE, WINDOWS_AT_ONCE = 1 << 16, 1 << 14, 64
 
-# A model maps a batch of tiles, shape (n, size, size), to predictions of the same shape.
+# A model maps windows (n, size, size) to predictions of the same shape.  If it has a ``radius`` and a function
+# ``inner`` like chromaloop.operators.networks.Network, cells are scored on their surroundings alone.
 TileModel = Callable[[np.ndarray], np.ndarray]
 
 
@@ -53,411 +55,203 @@ def tile_assignments(pixels: DataFrame, size: int = TILE_SIZE, step: int = TILE_
     ).select(*PIXEL_KEY, "ti", F.explode(covering_windows(F.col("bin2"), size, step)).alias("tj"))
 
 
-def mirrored_cells(
-    pixels: DataFrame, value: str, extra: list[str] | None = None, reach: int | None = None
-) -> DataFrame:
-    """Cells ``(i, j, value, emit)`` of the symmetric matrix; ``emit`` marks the input orientation.
-
-    With ``reach``, mirrored cells further than that from the diagonal are left out.
-    """
-    extra = extra or []
-    upper = pixels.select(
-        *MATRIX_KEY,
-        *extra,
-        F.col("bin1").alias("i"),
-        F.col("bin2").alias("j"),
-        F.col(value).alias("v"),
-        F.lit(True).alias("emit"),
-    )
-    mirrored = F.col("bin1") != F.col("bin2")
-    if reach is not None:
-        mirrored = mirrored & (F.col("bin2") - F.col("bin1") <= reach)
-    lower = pixels.filter(mirrored).select(
-        *MATRIX_KEY,
-        *extra,
-        F.col("bin2").alias("i"),
-        F.col("bin1").alias("j"),
-        F.col(value).alias("v"),
-        F.lit(False).alias("emit"),
-    )
-    return upper.unionByName(lower)
-
-
-def tile_cells(
-    pixels: DataFrame,
-    value: str,
-    size: int = TILE_SIZE,
-    step: int = TILE_STEP,
-    extra: list[str] | None = None,
-    max_dist: Column | int | None = None,
-) -> DataFrame:
-    """Every mirrored cell once per window covering it, with in-window coordinates ``li, lj``.
-
-    With ``max_dist`` (in bins, a number or a column), only pixels at most
-    that far from the diagonal enter, and only windows whose offset from the
-    diagonal, ``|ti - tj| * step``, is within it: the band a loop caller
-    looks at.  Without it every window holding a pixel is scored.
-    """
-    if max_dist is not None:
-        band = max_dist if isinstance(max_dist, Column) else F.lit(int(max_dist))
-        pixels = pixels.filter(F.abs(F.col("bin2") - F.col("bin1")) <= band)
-    cells = mirrored_cells(pixels, value, extra)
-    windows = cells.withColumn("ti", F.explode(covering_windows(F.col("i"), size, step))).withColumn(
-        "tj", F.explode(covering_windows(F.col("j"), size, step))
-    )
-    if max_dist is not None:
-        windows = windows.filter(F.abs(F.col("ti") - F.col("tj")) * step <= band)
+def border_width(model: TileModel, size: int, step: int) -> int:
+    """Cells beyond a block that predictions inside it depend on."""
+    reach = -(-(size - step) // step) * step
+    return min(getattr(model, "radius", reach), reach)
+
+
+def dealt_to_blocks(pixels: DataFrame, border: int, side: int) -> DataFrame:
+    """``pixels`` with ``bi`` and ``bj``: each with its own block and with those whose border holds it or its mirror."""
+    # Bins start at 0, so truncating division finds the block, or block 0 for a place just before it.
+    ends = {
+        f"_{name}{k}": F.expr(f"({name} {sign} {border}) div {side}")
+        for name in ("bin1", "bin2")
+        for k, sign in enumerate("-+")
+    }
+    reached = [(F.col(f"_bin1{a}"), F.col(f"_bin2{b}")) for a in (0, 1) for b in (0, 1)]
+    # Only blocks on or above the diagonal hold pixels; block numbers stay below 2^31.
+    codes = [x * (1 << 31) + y for x, y in reached] + [F.when(y <= x, y * (1 << 31) + x) for x, y in reached]
+    inner = (F.col("_bin10") == F.col("_bin11")) & (F.col("_bin20") == F.col("_bin21")) & (F.col("_bin10") < F.col("_bin20"))
     return (
-        windows
-        .withColumns(
-            {
-                "li": (F.col("i") - F.col("ti") * step).cast("int"),
-                "lj": (F.col("j") - F.col("tj") * step).cast("int"),
-            }
-        )
+        pixels.withColumns(ends)
+        .withColumn("_code", F.explode(F.when(inner, F.array(codes[0])).otherwise(F.array_distinct(F.array(*codes)))))
+        .withColumns({"bi": F.shiftright("_code", 31), "bj": F.col("_code").bitwiseAND((1 << 31) - 1)})
+        .filter("bi <= bj")
+        .drop("_code", *ends)
     )
 
 
-def box_mean_model(tiles: np.ndarray) -> np.ndarray:
-    """3x3 box mean inside each tile: the sum of the in-tile neighbours divided by 9."""
-    padded = np.pad(tiles, ((0, 0), (1, 1), (1, 1)))
-    n, h, w = tiles.shape
-    out = np.zeros_like(tiles, dtype=np.float64)
-    for di in range(3):
-        for dj in range(3):
-            out += padded[:, di : di + h, dj : dj + w]
-    return out / 9.0
-
-
-def _convolve(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    """Zero-padded 2-D correlation of every tile with ``kernel`` (odd shape), inside the tile."""
-    ri, rj = kernel.shape[0] // 2, kernel.shape[1] // 2
-    padded = np.pad(x, ((0, 0), (ri, ri), (rj, rj)))
-    n, h, w = x.shape
-    out = np.zeros_like(x, dtype=np.float64)
-    for a in range(kernel.shape[0]):
-        for b in range(kernel.shape[1]):
-            if kernel[a, b] != 0:
-                out += kernel[a, b] * padded[:, a : a + h, b : b + w]
-    return out
-
-
-@dataclass(frozen=True)
-class ConvolutionModel:
-    """A model that maps cells pointwise, correlates with a kernel inside the tile, and maps again.
-
-    ``pre`` must send 0 to 0, so absent cells stay absent.  The numpy
-    functions serve dense tiles; the column functions let
-    :func:`convolution_tile_scores` compute the same scores in the JVM.
-    """
-
-    kernel: np.ndarray
-    pre: Callable[[np.ndarray], np.ndarray] | None = None
-    post: Callable[[np.ndarray], np.ndarray] | None = None
-    pre_col: Callable[[Column], Column] | None = None
-    post_col: Callable[[Column], Column] | None = None
-
-    def __call__(self, tiles: np.ndarray) -> np.ndarray:
-        x = self.pre(tiles) if self.pre else tiles
-        y = _convolve(x, np.asarray(self.kernel, dtype=np.float64))
-        return self.post(y) if self.post else y
-
-
-def _log_positive(x: np.ndarray) -> np.ndarray:
-    return np.where(x > 0, np.log(np.where(x > 0, x, 1.0)), 0.0)
-
-
-def _log_positive_col(c: Column) -> Column:
-    return F.when(c > 0, F.log(c)).otherwise(F.lit(0.0))
-
-
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-4.0 * x))
-
-
-def _squash_col(c: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-4.0) * c))
-
-
-# 5x5 binomial smoothing kernel (outer product of 1 4 6 4 1 over 16).
-BINOMIAL_KERNEL = np.outer([1.0, 4.0, 6.0, 4.0, 1.0], [1.0, 4.0, 6.0, 4.0, 1.0]) / 256.0
-BOX_MEAN_KERNEL = np.full((3, 3), 1.0 / 9.0)
-
-# Stand-in denoiser: log signal smoothed with the binomial kernel, squashed to (0, 1).
-smoothing_model = ConvolutionModel(
-    BINOMIAL_KERNEL, pre=_log_positive, post=_squash, pre_col=_log_positive_col, post_col=_squash_col
-)
-# The 3x3 box mean as a convolution model.
-box_mean_convolution = ConvolutionModel(BOX_MEAN_KERNEL)
-
-
-def _worker_sessions() -> dict:
-    """Models loaded by this Python process, keyed by file path.
-
-    The registry is a module in ``sys.modules``, so it outlives the task
-    that created it and every later task of a reused worker finds it.
-    """
-    name = "_chromaloop_worker_models"
-    registry = sys.modules.get(name)
-    if registry is None:
-        registry = types.ModuleType(name)
-        registry.sessions = {}
-        sys.modules[name] = registry
-    return registry.sessions
-
-
-def onnx_model(path: str) -> TileModel:
-    """A model read from an ONNX file, loaded once per Python worker process.
-
-    The network takes float32 input of shape (n, 1, size, size) and returns
-    the same shape; the file must be readable from every executor.
+def _numbered(batches: list[pa.RecordBatch], key: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """The rows as one table, and a number that grows by one wherever a key column changes."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    changes = np.zeros(len(table), dtype=bool)
+    for name in key:
+        codes = table.column(name).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        changes[1:] |= codes[1:] != codes[:-1]
+    return table, np.cumsum(changes)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole blocks, and the block number of each row; rows come sorted by ``key``."""
+    kept: list[pa.RecordBatch] = []
+    wanted = ROWS_AT_ONCE
+    for batch in batches:
+        kept.append(batch)
+        if sum(b.num_rows for b in kept) < wanted:
+            continue
+        table, number = _numbered(kept, key)
+        last = int(np.searchsorted(number, number[-1]))  # the last block may go on in the next batch
+        if last:
+            yield table.slice(0, last), number[:last]
+        kept = table.slice(last).to_batches()
+        wanted = max(ROWS_AT_ONCE, 2 * (len(table) - last))
+    if sum(b.num_rows for b in kept):
+        yield _numbered(kept, key)
+
+
+class _Cells:
+    """The filled cells of some blocks and their borders, mirrored ones included, sorted by a code per cell."""
+
+    def __init__(self, number: np.ndarray, row: np.ndarray, column: np.ndarray, value: np.ndarray, span: int) -> None:
+        held = (row >= 0) & (row < span) & (column >= 0) & (column < span)
+        codes = ((number * span + row) * span + column)[held]
+        order = np.argsort(codes, kind="stable")
+        self.span = span
+        self.codes = np.append(codes[order], np.iinfo(np.int64).max)
+        self.values = np.append(value[held][order], 0.0)
+
+    def patches(self, at: np.ndarray, radius: int) -> np.ndarray:
+        """The cells within ``radius`` of those with the codes ``at``, as squares."""
+        out = np.zeros((len(at), 2 * radius + 1, 2 * radius + 1))
+        for k in range(2 * radius + 1):
+            wanted = at + (k - radius) * self.span - radius
+            place = np.searchsorted(self.codes, wanted)
+            for m in range(2 * radius + 1):
+                hit = self.codes[place] == wanted + m
+                out[:, k, m] = np.where(hit, self.values[place], 0.0)
+                place += hit
+        return out
+
+    def region(self, number: int) -> np.ndarray:
+        """One block and its border as a square."""
+        size = self.span**2
+        low, high = np.searchsorted(self.codes, [number * size, (number + 1) * size])
+        out = np.zeros(size)
+        out[self.codes[low:high] - number * size] = self.values[low:high]
+        return out.reshape(self.span, self.span)
+
+
+def _windows_of(x: np.ndarray, size: int, step: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window that may cover ``x``: its index, and its cells before and after ``x``."""
+    windows = [x // step - k for k in range(-(-size // step))]
+    return [(t, x - t * step, t * step + size - 1 - x) for t in windows]
+
+
+def _means_by_surroundings(model, cells: _Cells, at: np.ndarray, rows: list, columns: list, covers) -> np.ndarray:
+    """Mean prediction of a model with a radius for the cells with codes ``at``.
+
+    All windows whose edge is out of the model's sight predict the same, so most cells
+    are computed once.  Well-filled blocks are computed as a whole.
     """
-
-    def run(tiles: np.ndarray) -> np.ndarray:
-        sessions = _worker_sessions()
-        session = sessions.get(path)
-        if session is None:
-            import onnxruntime
-
-            session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
-            sessions[path] = session
-        name = session.get_inputs()[0].name
-        out = session.run(None, {name: tiles[:, None, :, :].astype(np.float32)})[0]
-        return np.asarray(out, dtype=np.float64).reshape(tiles.shape)
-
-    return run
-
-
-# Windows are scored in blocks of BLOCK x BLOCK neighbouring windows: one
-# Python call and one model call per block, and never more than
-# BLOCK**2 * size**2 cells (32 MB of float64 at the defaults) in a group,
-# however large the matrix.
-BLOCK = 16
-
-
-def score_tiles(
-    cells: DataFrame,
-    model: TileModel | dict[str, TileModel],
-    size: int = TILE_SIZE,
-    model_col: str | None = None,
-    default: TileModel | None = None,
-) -> DataFrame:
-    """Apply ``model`` to each dense tile; one prediction per emitted cell and window.
-
-    ``cells`` comes from :func:`tile_cells`.  Absent cells of a tile are 0.
-    Tiles are grouped by block of windows, stacked into one array and scored
-    with one model call.  With ``model_col``, ``model`` maps the names in
-    that column to models (``default`` for any other name), so matrices
-    scored with different models share one job.
-    """
-    key = [*MATRIX_KEY, "bi", "bj", *([model_col] if model_col else [])]
-
-    def pick(pdf: pd.DataFrame) -> TileModel:
-        if model_col is None:
-            return model
-        name = pdf[model_col].iloc[0]
-        return model.get(name, default) if default is not None else model[name]
-    out_schema = T.StructType(
-        [
-            T.StructField("sample", T.StringType()),
-            T.StructField("chrom", T.StringType()),
-            T.StructField("res", T.IntegerType()),
-            T.StructField("bin1", T.LongType()),
-            T.StructField("bin2", T.LongType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
-
-    def score_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        tile_ids, tile_index = np.unique(
-            pdf[["ti", "tj"]].to_numpy(dtype=np.int64), axis=0, return_inverse=True
-        )
-        tile_index = tile_index.reshape(-1)
-        li = pdf["li"].to_numpy(dtype=np.int64)
-        lj = pdf["lj"].to_numpy(dtype=np.int64)
-        stack = np.zeros((len(tile_ids), size, size), dtype=np.float64)
-        values = pd.to_numeric(pdf["v"], errors="coerce").to_numpy(dtype=np.float64)
-        stack[tile_index, li, lj] = np.nan_to_num(values, nan=0.0)
-        emit = pdf["emit"].to_numpy(dtype=bool)
-        cells, own = (tile_index[emit], li[emit], lj[emit]), pick(pdf)
-        if hasattr(own, "at_cells"):  # a model that can leave empty parts of tiles out
-            scores = own.at_cells(stack, *cells)
-        else:
-            scores = np.asarray(own(stack), dtype=np.float64).reshape(stack.shape)[cells]
-        return pd.DataFrame(
-            {
-                "sample": pdf["sample"].to_numpy()[emit],
-                "chrom": pdf["chrom"].to_numpy()[emit],
-                "res": pdf["res"].to_numpy()[emit],
-                "bin1": pdf["i"].to_numpy()[emit],
-                "bin2": pdf["j"].to_numpy()[emit],
-                "score": scores,
-            }
-        )
-
-    blocked = cells.select(
-        *MATRIX_KEY, "ti", "tj", "i", "j", "li", "lj", "v", "emit", *([model_col] if model_col else [])
-    ).withColumns(
-        {
-            "bi": floor_div(F.col("ti"), BLOCK),
-            "bj": floor_div(F.col("tj"), BLOCK),
-        }
-    )
-    return blocked.groupBy(*key).applyInPandas(score_block, out_schema)
-
-
-def _window_range(x: Column, size: int, step: int) -> tuple[Column, Column]:
-    hi = floor_div(x, step)
-    lo = F.greatest(F.lit(0).cast("long"), floor_div(x - F.lit(size - step), step))
-    return lo, hi
-
-
-def _shared(a: Column, b: Column, size: int, step: int) -> Column:
-    """Number of windows along one axis that cover both index ``a`` and index ``b``."""
-    alo, ahi = _window_range(a, size, step)
-    blo, bhi = _window_range(b, size, step)
-    return F.greatest(F.lit(0).cast("long"), F.least(ahi, bhi) - F.greatest(alo, blo) + 1)
-
-
-def kernel_tile_scores(
-    pixels: DataFrame,
-    value: str,
-    kernel: np.ndarray,
-    size: int = TILE_SIZE,
-    step: int = TILE_STEP,
-) -> DataFrame:
-    """Tiled scores of a convolution model, computed exactly without densifying tiles.
-
-    For a model whose prediction at a cell is ``sum(kernel[d] * cell[p + d])``
-    over the in-window neighbours (a box mean, a Gaussian blur), the mean
-    prediction over the windows covering pixel ``p`` equals
-    ``sum_d kernel[d] * v(p + d) * shared(p, p + d) / windows(p)``, where
-    ``shared`` counts the windows holding both cells.  That is an equi-join
-    of the mirrored cells, shifted by each kernel offset, onto the pixels:
-    it runs in the JVM and its cost follows the number of pixels, not of
-    tiles.  It returns exactly what :func:`tiled_scores` returns for the
-    same model.
-    """
-    k = np.asarray(kernel, dtype=np.float64)
-    ri, rj = k.shape[0] // 2, k.shape[1] // 2
-    offsets = [
-        F.struct(F.lit(di).cast("long").alias("di"), F.lit(dj).cast("long").alias("dj"), F.lit(float(k[di + ri, dj + rj])).alias("w"))
-        for di in range(-ri, ri + 1)
-        for dj in range(-rj, rj + 1)
-        if k[di + ri, dj + rj] != 0
+    radius = model.radius
+    total, inner, count = np.zeros(len(at)), np.zeros(len(at)), np.zeros(len(at))
+    reach = np.arange(-radius, radius + 1)
+
+    def predict(places: np.ndarray, inside: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        parts = [places[k : k + PATCHES_AT_ONCE] for k in range(0, len(places), PATCHES_AT_ONCE)]
+        return np.concatenate([model.inner(cells.patches(at[p], radius), inside(p))[:, 0, 0] for p in parts] + [np.zeros(0)])
+
+    for ti, above, below in rows:
+        for tj, left, right in columns:
+            valid = covers(ti, tj) & (below >= 0) & (right >= 0)
+            free = np.minimum(np.minimum(above, below), np.minimum(left, right)) >= radius
+            count += valid
+            inner += valid & free
+            edge = np.flatnonzero(valid & ~free)
+
+            def inside(p: np.ndarray, above=above, below=below, left=left, right=right) -> np.ndarray:
+                high = (reach >= -above[p, None]) & (reach <= below[p, None])
+                wide = (reach >= -left[p, None]) & (reach <= right[p, None])
+                return high[:, :, None] & wide[:, None, :]
+
+            total[edge] += predict(edge, inside)
+    block = at // cells.span**2
+    filled = np.bincount(block) * (2 * radius + 1) ** 2 > cells.span**2
+    for number in np.flatnonzero(filled):
+        own = np.flatnonzero(block == number)
+        place = at[own] - number * cells.span**2
+        whole = model.inner(cells.region(number)[None], np.ones((cells.span, cells.span)))[0]
+        total[own] += inner[own] * whole[place // cells.span - radius, place % cells.span - radius]
+    single = np.flatnonzero((inner > 0) & ~filled[block])
+    total[single] += inner[single] * predict(single, lambda p: np.ones((2 * radius + 1, 2 * radius + 1)))
+    return total / np.where(count, count, np.nan)
+
+
+def _means_by_windows(model: TileModel, cells: _Cells, at: np.ndarray, rows: list, columns: list, covers, size: int) -> np.ndarray:
+    """Mean prediction of any model, which gets every window that holds one of the cells with codes ``at``."""
+    total, count = np.zeros(len(at)), np.zeros(len(at))
+    block, place = at // cells.span**2, at % cells.span**2
+    hits = [
+        np.stack([own := np.flatnonzero(covers(ti, tj) & (below >= 0) & (right >= 0)), block[own], above[own], left[own]])
+        for ti, above, below in rows
+        for tj, left, right in columns
     ]
-    # Pixels lie on or above the diagonal; a mirrored cell further off touches none of them.
-    cells = mirrored_cells(pixels, value, reach=ri + rj).select(
-        *MATRIX_KEY, "i", "j", F.coalesce(F.col("v"), F.lit(0.0)).alias("v"),
-        F.explode(F.array(*offsets)).alias("o"),
-    )
-    shifted = cells.select(
-        *MATRIX_KEY,
-        (F.col("i") - F.col("o.di")).alias("bin1"),
-        (F.col("j") - F.col("o.dj")).alias("bin2"),
-        "i",
-        "j",
-        (F.col("v") * F.col("o.w")).alias("wv"),
-    )
-    targets = pixels.select(*PIXEL_KEY)
-    joined = shifted.join(targets, PIXEL_KEY)
-    n1 = _shared(F.col("bin1"), F.col("bin1"), size, step)
-    n2 = _shared(F.col("bin2"), F.col("bin2"), size, step)
-    contribution = F.col("wv") * _shared(F.col("bin1"), F.col("i"), size, step) * _shared(
-        F.col("bin2"), F.col("j"), size, step
-    )
-    return joined.groupBy(*PIXEL_KEY).agg(
-        (F.sum(contribution) / F.first(n1 * n2)).alias("score")
-    )
-
-
-def convolution_tile_scores(
-    pixels: DataFrame,
-    value: str,
-    model: ConvolutionModel,
-    size: int = TILE_SIZE,
-    step: int = TILE_STEP,
-    max_dist: Column | int | None = None,
-) -> DataFrame:
-    """Tiled scores of a :class:`ConvolutionModel`, computed per window in the JVM.
-
-    Returns what :func:`tiled_scores` returns for the same model and band.
-    Each input cell is shifted by every kernel offset and joined to the
-    pixels it reaches (an equi-join, so only present neighbours produce
-    rows); the weighted values are summed per pixel and covering window,
-    keeping only neighbours inside that window; ``post`` maps every window's
-    sum and the pixel's score is the mean over its windows.
-    """
-    band = None
-    if max_dist is not None:
-        band = max_dist if isinstance(max_dist, Column) else F.lit(int(max_dist))
-        pixels = pixels.filter(F.abs(F.col("bin2") - F.col("bin1")) <= band)
-    k = np.asarray(model.kernel, dtype=np.float64)
-    ri, rj = k.shape[0] // 2, k.shape[1] // 2
-    offsets = [
-        F.struct(
-            F.lit(a - ri).cast("long").alias("di"),
-            F.lit(b - rj).cast("long").alias("dj"),
-            F.lit(float(k[a, b])).alias("w"),
-        )
-        for a in range(k.shape[0])
-        for b in range(k.shape[1])
-        if k[a, b] != 0
-    ]
-    v = F.coalesce(F.col("v"), F.lit(0.0))
-    x = model.pre_col(v) if model.pre_col else v
-    # Pixels lie on or above the diagonal; a mirrored cell further off touches none of them.
-    cells = mirrored_cells(pixels, value, reach=ri + rj).select(
-        *MATRIX_KEY, "i", "j", x.alias("x"), F.explode(F.array(*offsets)).alias("o")
-    )
-    shifted = cells.select(
-        *MATRIX_KEY,
-        (F.col("i") - F.col("o.di")).alias("bin1"),
-        (F.col("j") - F.col("o.dj")).alias("bin2"),
-        "i",
-        "j",
-        (F.col("x") * F.col("o.w")).alias("wx"),
-    )
-    targets = pixels.select(*PIXEL_KEY)
-    windows = targets.withColumn("ti", F.explode(covering_windows(F.col("bin1"), size, step))).withColumn(
-        "tj", F.explode(covering_windows(F.col("bin2"), size, step))
-    )
-    if band is not None:
-        windows = windows.filter(F.abs(F.col("ti") - F.col("tj")) * step <= band)
-    inside = (
-        (F.col("i") >= F.col("ti") * step)
-        & (F.col("i") < F.col("ti") * step + size)
-        & (F.col("j") >= F.col("tj") * step)
-        & (F.col("j") < F.col("tj") * step + size)
-    )
-    sums = (
-        shifted.join(windows, PIXEL_KEY)
-        .filter(inside)
-        .groupBy(*PIXEL_KEY, "ti", "tj")
-        .agg(F.sum("wx").alias("y"))
-    )
-    per_window = windows.join(sums, [*PIXEL_KEY, "ti", "tj"], "left").withColumn(
-        "y", F.coalesce(F.col("y"), F.lit(0.0))
-    )
-    y = model.post_col(F.col("y")) if model.post_col else F.col("y")
-    return per_window.groupBy(*PIXEL_KEY).agg(F.avg(y).alias("score"))
-
-
-def stitch(predictions: DataFrame) -> DataFrame:
-    """Average the predictions of overlapping windows per pixel."""
-    return predictions.groupBy(*PIXEL_KEY).agg(F.avg("score").alias("score"))
-
-
-def tiled_scores(
-    pixels: DataFrame,
-    value: str,
-    model: TileModel,
-    size: int = TILE_SIZE,
-    step: int = TILE_STEP,
-) -> DataFrame:
-    """Per input pixel the mean model prediction over all windows covering it."""
-    return stitch(score_tiles(tile_cells(pixels, value, size, step), model, size))
-
+    cell, of_block, above, left = np.concatenate(hits, axis=1)
+    first_row, first_column = place[cell] // cells.span - above, place[cell] % cells.span - left
+    windows, of_window = np.unique(np.stack([of_block, first_row, first_column]), axis=1, return_inverse=True)
+    order = np.argsort(of_window, kind="stable")
+    number, region = -1, np.zeros((0, 0))
+    for low in range(0, windows.shape[1], WINDOWS_AT_ONCE):
+        stack = []
+        for k, row, column in windows[:, low : low + WINDOWS_AT_ONCE].T:
+            if k != number:
+                number, region = k, cells.region(k)
+            stack.append(region[row : row + size, column : column + size])
+        found = np.asarray(model(np.stack(stack)), dtype=np.float64).reshape(len(stack), size, size)
+        start, end = np.searchsorted(of_window[order], [low, low + len(stack)])
+        own = order[start:end]
+        np.add.at(total, cell[own], found[of_window[own] - low, above[own], left[own]])
+        np.add.at(count, cell[own], 1)
+    return total / np.where(count, count, np.nan)
+
+
+def _score_blocks(model: TileModel, size: int, step: int, key: list[str]):
+    border, side = border_width(model, size, step), BLOCK_STEPS * step
+    span = side + 2 * border
+    by_surroundings = hasattr(model, "radius") and model.radius <= border
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, number in _whole_blocks(batches, key):
+            i, j, bi, bj, band = (table.column(c).to_numpy() for c in ("bin1", "bin2", "bi", "bj", "band"))
+            value = table.column("value").to_numpy()
+            value = np.where(np.isnan(value), 0.0, value)
+            row, column = i - bi * side + border, j - bj * side + border
+            off = np.flatnonzero(i != j)
+            cells = _Cells(
+                np.concatenate([number, number[off]]),
+                np.concatenate([row, (j - bi * side + border)[off]]),
+                np.concatenate([column, (i - bj * side + border)[off]]),
+                np.concatenate([value, value[off]]),
+                span,
+            )
+            own = np.flatnonzero((i // side == bi) & (j // side == bj))
+            at = ((number * span + row) * span + column)[own]
+            rows, columns = _windows_of(i[own], size, step), _windows_of(j[own], size, step)
+            reaches = band[own]
+
+            def covers(ti: np.ndarray, tj: np.ndarray, reaches: np.ndarray = reaches) -> np.ndarray:
+                return (ti >= 0) & (tj >= 0) & (np.abs(ti - tj) * step <= reaches)
+
+            if by_surroundings:
+                scores = _means_by_surroundings(model, cells, at, rows, columns, covers)
+            else:
+                scores = _means_by_windows(model, cells, at, rows, columns, covers, size)
+            scored = np.isfinite(scores)
+            result = table.select(PIXEL_KEY).take(pa.array(own[scored]))
+            yield from result.append_column("score", pa.array(scores[scored])).combine_chunks().to_batches()
+
+    return score
 
 
 def model_scores(
@@ -468,11 +262,22 @@ def model_scores(
     step: int = TILE_STEP,
     max_dist: Column | int | None = None,
 ) -> DataFrame:
-    """Tiled, stitched scores of ``model``: in the JVM for a :class:`ConvolutionModel`, else dense tiles."""
-    if isinstance(model, ConvolutionModel):
-        return convolution_tile_scores(pixels, value, model, size, step, max_dist)
-    return stitch(score_tiles(tile_cells(pixels, value, size, step, max_dist=max_dist), model, size))
+    """Per pixel the mean prediction of ``model`` over all windows that cover it.
+
+    ``pixels`` has one row per pixel on or above the diagonal; absent cells, and null or NaN values,
+    are 0.  With ``max_dist`` (in bins, a number or a column), only pixels at most
+    that far from the diagonal take part, and only windows whose offset from the
+    diagonal, ``|ti - tj| * step``, is within it.
+    """
+    band = F.lit(1 << 40) if max_dist is None else max_dist if isinstance(max_dist, Column) else F.lit(int(max_dist))
+    cells = pixels.select(*PIXEL_KEY, F.col(value).cast("double").alias("value"), band.cast("long").alias("band"))
+    cells = cells.filter((F.col("bin2") - F.col("bin1")) <= F.col("band"))
+    key = [*MATRIX_KEY, "bi", "bj"]
+    dealt = dealt_to_blocks(cells, border_width(model, size, step), BLOCK_STEPS * step)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pixels.select(*PIXEL_KEY).schema) + ", score double"
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(_score_blocks(model, size, step, key), schema)
+
 
 # Scoring functions travel to the Python workers by value, so executors need
-# numpy, pandas and pyarrow but not this package.
+# numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

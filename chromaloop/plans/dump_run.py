@@ -19,6 +19,7 @@ from chromaloop.operators.dumps import MATRIX, model_input_from_dumps
 from chromaloop.operators.expected import signal_ratio
 from chromaloop.operators.loops import LOOP_COLUMNS
 from chromaloop.operators.merge import merge_levels
+from chromaloop.operators.networks import BOX_MEAN
 from chromaloop.plans.calling import call_loops
 from chromaloop.schemas import DEFAULT_TOLERANCE
 from chromaloop.session import cut_lineage
@@ -52,7 +53,7 @@ def loops_from_dumps(
     files: DataFrame,
     lines: DataFrame,
     presets: DataFrame,
-    model: tiles.TileModel = tiles.box_mean_convolution,
+    model: tiles.TileModel = BOX_MEAN,
     tolerance: int = DEFAULT_TOLERANCE,
     bad_positions: str = "zero",
     scores_path: str | None = None,

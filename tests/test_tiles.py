@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from chromaloop.operators import tiles
+from chromaloop.operators.networks import BOX_MEAN, Channel, Network
 
 PIXELS = "sample string, chrom string, res int, bin1 bigint, bin2 bigint, ratio double"
 
@@ -15,59 +17,73 @@ def test_window_assignment_examples(spark):
     assert got == [(10, 0, 0), (70, 0, 1), (70, 0, 2), (70, 1, 1), (70, 1, 2)]
 
 
-def test_identity_model_returns_the_input(spark):
-    rng = np.random.default_rng(3)
-    rows = []
-    for _ in range(300):
-        i = int(rng.integers(0, 300))
-        j = i + int(rng.integers(0, 200))
-        rows.append(("S", "c", 5000, i, j, float(rng.random())))
-    rows = list({(r[3], r[4]): r for r in rows}.values())
-    df = spark.createDataFrame(rows, PIXELS)
-    got = {(r.bin1, r.bin2): r.score for r in tiles.tiled_scores(df, "ratio", lambda t: t).collect()}
-    assert got == {(r[3], r[4]): r[5] for r in rows}
+def pixels(spark, seed: int, n: int, reach: int = 220, width: int = 300):
+    """Made-up pixels on and above the diagonal as a table and as a dictionary."""
+    rng = np.random.default_rng(seed)
+    rows = {}
+    for i, d in zip(rng.integers(0, width, n), rng.integers(0, reach, n), strict=True):
+        rows[int(i), int(i + d)] = float(rng.random() * 3) if rng.random() > 0.05 else None
+    return spark.createDataFrame([("S", "c", 5000, *at, v) for at, v in rows.items()], PIXELS), rows
+
+
+def dense_scores(rows: dict, model, band: int = 1 << 30) -> dict:
+    """Every window of the whole mirrored matrix through the model, averaged per pixel."""
+    side = max(j for _, j in rows) + 129
+    whole = np.zeros((side, side))
+    rows = {at: v for at, v in rows.items() if at[1] - at[0] <= band}
+    for (i, j), v in rows.items():
+        whole[i, j] = whole[j, i] = v or 0.0
+    total, count = np.zeros((side, side)), np.zeros((side, side))
+    for ti in range(side // 64):
+        for tj in range(side // 64):
+            part = np.s_[ti * 64 : ti * 64 + 128, tj * 64 : tj * 64 + 128]
+            if whole[part].shape == (128, 128) and abs(ti - tj) * 64 <= band:
+                total[part] += model(whole[part][None])[0]
+                count[part] += 1
+    return {at: total[at] / count[at] for at in rows}
+
+
+def assert_same(table, expected: dict) -> None:
+    got = {(r.bin1, r.bin2): r.score for r in table.collect()}
+    assert got.keys() == expected.keys()
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
+
+
+def layered(rng) -> Network:
+    """A made-up network that sees three cells far."""
+    first = tuple(Channel(rng.normal(size=(1, 5, 5)), 0.3, "relu") for _ in range(2))
+    return Network((first, (Channel(rng.normal(size=(2, 3, 3)), -0.1, "sigmoid"),)))
 
 
 def test_box_mean_uses_mirror_and_window_edges(spark):
     # A lone diagonal-adjacent pixel (0, 1) and its mirror (1, 0) sit in window (0, 0) only:
     # the 3x3 sum around (0, 1) holds both cells.
     df = spark.createDataFrame([("S", "c", 5000, 0, 1, 9.0)], PIXELS)
-    got = tiles.tiled_scores(df, "ratio", tiles.box_mean_model).collect()
-    assert [(r.bin1, r.bin2, r.score) for r in got] == [(0, 1, 2.0)]
+    got = tiles.model_scores(df, "ratio", BOX_MEAN).collect()
+    assert [(r.bin1, r.bin2, round(r.score, 12)) for r in got] == [(0, 1, 2.0)]
 
 
-def test_kernel_path_equals_dense_tiles(spark):
-    rng = np.random.default_rng(11)
-    rows = {}
-    for _ in range(400):
-        i = int(rng.integers(0, 260))
-        j = i + int(rng.integers(0, 160))
-        rows[(i, j)] = ("S", "c", 5000, i, j, float(rng.random()) if rng.random() > 0.05 else None)
-    df = spark.createDataFrame(list(rows.values()), PIXELS)
-    dense = {(r.bin1, r.bin2): r.score for r in tiles.tiled_scores(df, "ratio", tiles.box_mean_model).collect()}
-    sparse = {(r.bin1, r.bin2): r.score for r in tiles.kernel_tile_scores(df, "ratio", tiles.BOX_MEAN_KERNEL).collect()}
-    assert dense.keys() == sparse.keys()
-    assert all(abs(dense[k] - sparse[k]) < 1e-12 for k in dense)
-
-
-def test_convolution_path_equals_dense_tiles(spark):
-    rng = np.random.default_rng(12)
-    rows = {}
-    for _ in range(500):
-        i = int(rng.integers(0, 300))
-        j = i + int(rng.integers(0, 220))
-        rows[(i, j)] = ("S", "c", 5000, i, j, float(rng.random() * 3))
-    df = spark.createDataFrame(list(rows.values()), PIXELS)
-    for band in (None, 100):
-        dense = {
-            (r.bin1, r.bin2): r.score
-            for r in tiles.stitch(
-                tiles.score_tiles(tiles.tile_cells(df, "ratio", max_dist=band), tiles.smoothing_model)
-            ).collect()
-        }
-        jvm = {
-            (r.bin1, r.bin2): r.score
-            for r in tiles.convolution_tile_scores(df, "ratio", tiles.smoothing_model, max_dist=band).collect()
-        }
-        assert dense.keys() == jvm.keys()
-        assert all(abs(dense[k] - jvm[k]) < 1e-9 for k in dense)
+@pytest.mark.parametrize("band", [None, 100])
+@pytest.mark.parametrize("block_steps", [2, 16])
+def test_scores_equal_the_dense_matrix(spark, monkeypatch, band, block_steps):
+    monkeypatch.setattr(tiles, "BLOCK_STEPS", block_steps)
+    table, rows = pixels(spark, 12, 900)
+    network = layered(np.random.default_rng(4))
+    models = {"box mean": BOX_MEAN, "layers": network, "whole windows": lambda t: network(t), "rows": lambda t: t.cumsum(axis=2)}
+    for model in models.values():
+        expected = dense_scores(rows, model, band or 1 << 30)
+        assert_same(tiles.model_scores(table, "ratio", model, max_dist=band), expected)
+
+
+def test_well_filled_blocks_equal_the_dense_matrix(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_STEPS", 2)
+    monkeypatch.setattr(tiles, "ROWS_AT_ONCE", 500)
+    table, rows = pixels(spark, 5, 30_000, reach=150)
+    assert_same(tiles.model_scores(table, "ratio", BOX_MEAN), dense_scores(rows, BOX_MEAN))
+
+
+def test_scoring_moves_little_more_than_the_pixels(spark):
+    table, rows = pixels(spark, 6, 20_000, reach=3000, width=5000)
+    for model, most in ((BOX_MEAN, 1.05), (lambda t: t, 1.5)):
+        dealt = tiles.dealt_to_blocks(table, tiles.border_width(model, 128, 64), tiles.BLOCK_STEPS * 64).count()
+        assert len(rows) <= dealt <= most * len(rows)
