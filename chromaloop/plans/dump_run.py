@@ -9,7 +9,6 @@ column, so scoring, clustering and merging run once for all of them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +20,10 @@ from chromaloop.operators.loops import LOOP_COLUMNS
 from chromaloop.operators.merge import merge_levels
 from chromaloop.operators.networks import BOX_MEAN
 from chromaloop.plans.calling import call_loops
+from chromaloop.plans.store import Journal, digest, model_digest, table_fingerprint
 from chromaloop.schemas import DEFAULT_TOLERANCE
 from chromaloop.session import cut_lineage
 
-#: Conditions that reading a table raises when nothing has been written there yet.
-_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 def upper_pixels(model_input: DataFrame) -> DataFrame:
     """One row per pixel on or above the diagonal, with summed values; negative bins are left out."""
@@ -62,21 +59,19 @@ def loops_from_dumps(
 
     Files without a usable layout, and matrices without both files, give no
     rows.  ``bad_positions`` says whether an unreadable position counts as 0
-    (``zero``) or its line is left out (``drop``).  Scores are kept at
-    ``scores_path`` if given, and a later run with that path starts from them.
+    (``zero``) or its line is left out (``drop``).  Scores are kept below
+    ``scores_path`` if given, and a later run with that path starts from them if
+    dumps, model and this choice are the same.
     A resolution without a preset is an error.
     """
     spark = files.sparkSession
     if scores_path is None:
         scores = cut_lineage(scores_from_dumps(files, lines, model, bad_positions), "dump-scores")
     else:
-        try:
-            scores = spark.read.parquet(scores_path)
-        except AnalysisException as error:
-            if error.getCondition() not in _NOTHING_STORED:
-                raise
-            scores_from_dumps(files, lines, model, bad_positions).write.mode("append").parquet(scores_path)
-            scores = spark.read.parquet(scores_path)
+        key = digest(
+            table_fingerprint(files), table_fingerprint(lines.select("dump_id", "line_no", "text")), model_digest(model), bad_positions
+        )
+        scores = Journal(spark, scores_path).stage("scores", key, lambda: scores_from_dumps(files, lines, model, bad_positions))
     missing = scores.select("res").distinct().join(presets, "res", "left_anti").collect()
     if missing:
         raise ValueError(f"no calling preset for the resolutions {sorted(r.res for r in missing)}")

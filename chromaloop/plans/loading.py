@@ -14,17 +14,18 @@ rows, possibly several batches) is loaded as follows:
 
 Rows of the same ``load_id`` are always left out of the comparison, so loading a
 delivery again, also after a stop half-way, gives the same clean table and the
-same quarantine.
+same quarantine.  In a batch that a delivery emptied lies one row without positions,
+which readers leave out.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chromaloop.operators.matrix import clean_contacts, contact_rejects
+from chromaloop.plans.store import stored_table
 from chromaloop.schemas import CONTACT_COLUMNS, CONTACTS_SCHEMA
 from chromaloop.session import cut_lineage
 
@@ -36,12 +37,8 @@ STORED_SCHEMA = StructType([*CONTACTS_SCHEMA.fields, StructField("load_id", Stri
 
 
 def _stored(spark, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(path).select(*CONTACT_COLUMNS, "load_id")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORED_SCHEMA)
+    found = stored_table(spark, path, STORED_SCHEMA)
+    return spark.createDataFrame([], STORED_SCHEMA) if found is None else found.filter("pos1 is not null").select(*CONTACT_COLUMNS, "load_id")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -67,8 +64,7 @@ def load_contacts(
 
     Its rows join those that earlier deliveries brought for the same batches, as
     late rows do.  With ``replace`` they take their place: a corrected batch
-    leaves nothing of the earlier one.  A batch of which no row is usable changes
-    nothing.  ``load_id`` names the delivery; a restart uses the same name.
+    leaves nothing of the earlier one, even if none of its rows is usable.  ``load_id`` names the delivery; a restart uses the same name.
     """
     spark = delivery.sparkSession
     usable = clean_contacts(delivery, chrom_sizes).select(CONTACT_COLUMNS)
@@ -84,6 +80,10 @@ def load_contacts(
         again = usable.join(others, CONTACT_COLUMNS, "left_semi").withColumn("reason", F.lit("repeat"))
         rejects = rejects.unionByName(again)
         merged = merged.join(others, CONTACT_COLUMNS, "left_anti").unionByName(others)
+    else:
+        # A batch left without rows still has to take the place of its earlier ones: one row without contact does.
+        emptied = delivery.select("batch_id").distinct().join(usable, "batch_id", "left_anti")
+        merged = merged.unionByName(emptied.withColumn("load_id", F.lit(load_id)), allowMissingColumns=True)
     # Both outputs read the stored table, so both are staged before it is overwritten.
     merged = cut_lineage(merged, "contact-load")
     rejected = cut_lineage(rejects.withColumn("load_id", F.lit(load_id)), "contact-rejects")

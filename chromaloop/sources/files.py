@@ -17,6 +17,8 @@ format wants one, by writing one text column under ``partitionBy``:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,25 +109,22 @@ def read_loop_files(spark: SparkSession, path: str, keys: str) -> DataFrame:
     return headers.join(loops, [f"_{k}" for k in names], "left")
 
 
-def read_bedpe(spark: SparkSession, paths: list[str], levels: list[int]) -> DataFrame:
-    """Loop files in merge order: file ``i`` is level ``i`` and has resolution ``levels[i]``.
+def read_bedpe(spark: SparkSession, paths: list[str], resolutions: list[int]) -> DataFrame:
+    """Loop files with their level in a merge: finest resolution first, equal ones in the order given.
 
     Every data row is kept (the ``#chr1`` header is a comment, not a row of
     names).  The two lists must be equally long; a missing file is an error.
     """
-    if len(paths) != len(levels):
+    if len(paths) != len(resolutions):
         raise ValueError("one resolution per loop file is required")
-    parts = []
-    for level, (path, res) in enumerate(zip(paths, levels)):
-        parts.append(
-            spark.read.csv(path, sep="\t", comment="#", header=False, schema=BEDPE_SCHEMA).withColumns(
-                {"level": F.lit(level), "res": F.lit(int(res))}
-            )
+    finest_first = sorted(zip(resolutions, paths, strict=True), key=lambda f: f[0])
+    parts = [
+        spark.read.csv(path, sep="\t", comment="#", header=False, schema=BEDPE_SCHEMA).withColumns(
+            {"level": F.lit(level), "res": F.lit(int(res))}
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for level, (res, path) in enumerate(finest_first)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _write_keyed_text(
@@ -142,15 +141,16 @@ def _bedpe_line(cols: list[str]) -> Column:
     return F.concat_ws("\t", *[F.col(c).cast("string") for c in cols])
 
 
-def write_bedpe(loops: DataFrame, score_sets: DataFrame, path: str) -> None:
+def write_bedpe(loops: DataFrame, score_sets: DataFrame, path: str, owner: str = "sample") -> None:
     """One BEDPE file per score set under ``sample=/chr1=/res=``, ``#chr1`` header first.
 
     ``score_sets`` lists every (sample, chrom, res) that was called, so a set
     without loops gets a header-only file.  Scores keep their 5 decimals.
+    ``owner`` names another column in place of the sample, such as the request.
     """
-    keys = ["sample", "chr1", "res"]
+    keys = [owner, "chr1", "res"]
     header = score_sets.select(
-        "sample", F.col("chrom").alias("chr1"), "res",
+        owner, F.col("chrom").alias("chr1"), "res",
         F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_x1"), F.lit(None).cast("long").alias("_x2"),
         F.lit(None).cast("long").alias("_y1"), F.lit(BEDPE_HEADER).alias("value"),
     )
@@ -161,20 +161,20 @@ def write_bedpe(loops: DataFrame, score_sets: DataFrame, path: str) -> None:
     _write_keyed_text(header.unionByName(data), keys, path, ["_kind", "_x1", "_x2", "_y1"])
 
 
-def write_merged(merged: DataFrame, samples: DataFrame, path: str) -> None:
-    """Merged loops per sample (``sample=``), sorted by chr1, x1, x2, with a ten-column header."""
+def write_merged(merged: DataFrame, samples: DataFrame, path: str, owner: str = "sample") -> None:
+    """Merged loops per sample (``sample=``) or other ``owner``, sorted by chr1, x1, x2, with a ten-column header."""
     header = samples.select(
-        "sample", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_c"),
+        owner, F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_c"),
         F.lit(None).cast("long").alias("_x1"), F.lit(None).cast("long").alias("_x2"),
         F.lit(None).cast("long").alias("_y1"), F.lit(None).cast("int").alias("_r"),
         F.lit(MERGED_HEADER).alias("value"),
     )
     data = merged.select(
-        "sample", F.lit(1).alias("_kind"), F.col("chr1").alias("_c"), F.col("x1").alias("_x1"),
+        owner, F.lit(1).alias("_kind"), F.col("chr1").alias("_c"), F.col("x1").alias("_x1"),
         F.col("x2").alias("_x2"), F.col("y1").alias("_y1"), F.col("source_res").alias("_r"),
         _bedpe_line([*BEDPE_FIELDS, "source_res"]).alias("value"),
     )
-    _write_keyed_text(header.unionByName(data), ["sample"], path, ["_kind", "_c", "_x1", "_x2", "_y1", "_r"])
+    _write_keyed_text(header.unionByName(data), [owner], path, ["_kind", "_c", "_x1", "_x2", "_y1", "_r"])
 
 
 def write_model_input(model_input: DataFrame, path: str, keys: list[str] | None = None) -> None:

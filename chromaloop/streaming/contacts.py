@@ -14,13 +14,13 @@ retry, and the matrix is the latest total per pixel (merge on read).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chromaloop.functions import to_bin
 from chromaloop.operators.matrix import PIXEL_KEY
+from chromaloop.plans.store import stored_table
 from chromaloop.schemas import CONTACT_COLUMNS, MATRIX_RESOLUTIONS
 
 LOG_SCHEMA = (
@@ -101,9 +101,8 @@ def start_matrix_stream(
 
 def read_matrix(spark: SparkSession, log_path: str) -> DataFrame:
     """The current matrix: the latest total of every pixel in the log."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except AnalysisException:
+    log = stored_table(spark, log_path, LOG_SCHEMA)
+    if log is None:
         log = spark.createDataFrame([], LOG_SCHEMA)
     return log.groupBy(*PIXEL_KEY).agg(F.max_by("value", "epoch").alias("value"))
 

@@ -17,13 +17,13 @@ its partition is always rewritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chromaloop.operators.candidates import SCORE_SET
 from chromaloop.plans import calling
+from chromaloop.plans.store import stored_table
 from chromaloop.schemas import SCORES_SCHEMA
 
 LOOP_TABLE_SCHEMA = (
@@ -82,9 +82,8 @@ def start_loop_stream(
 
 def read_loop_table(spark: SparkSession, loop_table: str) -> DataFrame:
     """The current loops, in the column order of batch loop calling."""
-    try:
-        table = spark.read.schema(LOOP_TABLE_SCHEMA).parquet(loop_table)
-    except AnalysisException:
+    table = stored_table(spark, loop_table, LOOP_TABLE_SCHEMA)
+    if table is None:
         table = spark.createDataFrame([], LOOP_TABLE_SCHEMA)
     return table.select(
         "sample", "chr1", "x1", "x2", "chr2", "y1", "y2", "name", "score", "color", "res"

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from chromaloop.plans.dump_run import loops_from_dumps
+from chromaloop.plans.store import Journal
 
 FILES = "dump_id long, sample string, chrom string, res int, kind string, norm string, path string, written_at timestamp"
 PRESETS = "res int, threshold double, min_dist int, eps double, min_samples int"
@@ -43,8 +44,10 @@ def test_coarse_loop_near_a_finer_one_is_called_but_not_merged(spark, dumps, scr
         return sorted((r.source_res, r.x1, r.y1, r.merged) for r in loops)
 
     assert run(*dumps) == want
-    # Stored scores are enough for a later run.
-    assert run(dumps[0].limit(0), dumps[1].limit(0)) == want
+    # A later run starts from the stored scores, unless the dumps have changed.
+    assert run(*dumps) == want and Journal(spark, stored).finished().count() == 1
+    assert run(dumps[0].filter("res <> 10000"), dumps[1]) == [(*w[:3], True) for w in want[1:]]
+    assert Journal(spark, stored).finished().count() == 2
 
 
 def test_resolution_without_preset_is_an_error(spark, dumps):

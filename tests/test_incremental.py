@@ -100,6 +100,9 @@ def test_corrected_batch_replaces_and_late_rows_join(spark, scratch_dir):
     assert load("late", 1.0, 2.0, 3.0) == [1.0, 2.0, 3.0]
     assert _rows(spark.read.parquet(quarantine).select("value", "reason", "load_id")) == rejected
     assert load("corrected", 5.0, replace=True) == [5.0]
+    # A corrected batch without a usable row leaves nothing of the earlier one, and late rows may still join it.
+    assert load("emptied", -1.0, replace=True) == []
+    assert load("later", 6.0) == [6.0]
 
 
 def test_store_computes_only_missing_units(spark, sf001, scratch_dir):
@@ -112,3 +115,31 @@ def test_store_computes_only_missing_units(spark, sf001, scratch_dir):
     units = request_units(reqs, presets, sizes, scores)
     assert compute_missing(units, scores, presets, store) == 0
     assert _rows(serve_requests(reqs, presets, sizes, scores, store)) == first
+
+
+def test_changed_scores_are_called_anew_and_others_reused(spark, scratch_dir):
+    now = dt.datetime(2024, 1, 1)
+    patch = [(50 + a, 90 + b) for a in range(3) for b in range(3)]
+    # Made-up scores: one patch of high ones on each of two chromosomes.
+    first = [("s", c, 5000, i, j, 0.95) for c in ("chr1", "chr2") for i, j in patch]
+    changed = [(*r[:3], r[3] + 20, r[4] + 20, r[5]) if r[1] == "chr2" else r for r in first]
+    requests = spark.createDataFrame(
+        [(1, "s", None, [5000], "KR", "m", None, now)],
+        "request_id long, sample string, chrom string, resolutions array<int>, norm string, model string, tolerance long, "
+        "requested_at timestamp",
+    )
+    presets = spark.createDataFrame([(5000, 0.8, 4, 3.0, 2)], "res int, threshold double, min_dist int, eps double, min_samples int")
+    sizes = spark.createDataFrame([("chr1", 10**6), ("chr2", 10**6)], "chrom string, length long")
+
+    def served(session, rows):
+        scores = session.createDataFrame(rows, SCORES_SCHEMA)
+        tables = [session.createDataFrame(t.collect(), t.schema) for t in (requests, presets, sizes)]
+        return {r.chr1: r.x1 // 5000 for r in serve_requests(*tables, scores, scratch_dir).collect()}
+
+    def computed():
+        return sorted(r.chrom for r in spark.read.parquet(f"{scratch_dir}/manifest").collect())
+
+    assert served(spark, first) == {"chr1": 51, "chr2": 51} and computed() == ["chr1", "chr2"]
+    assert served(spark.newSession(), changed) == {"chr1": 51, "chr2": 71} and computed() == ["chr1", "chr2", "chr2"]
+    # Scores without candidates have no loops, whatever was stored before.
+    assert served(spark, [(*r[:5], 0.1) for r in first]) == {}

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from chromaloop.jobs.pipeline import write_run
 from chromaloop.jobs.requests import default_store
+from chromaloop.operators import normalize, tiles
 from chromaloop.operators.dumps import anchors, is_fractional
+from chromaloop.operators.networks import BOX_MEAN
 from chromaloop.plans.pipeline import run_pipeline
+from chromaloop.plans.store import Journal
+from chromaloop.sources import files
 
 CONTACTS = "sample string, chrom1 string, pos1 long, chrom2 string, pos2 long, value double, batch_id long, loaded_at timestamp"
 REQUESTS = (
@@ -59,6 +68,65 @@ def test_no_valid_request_gives_typed_empty_tables(spark, inputs):
         assert table.count() == 0 and table.dtypes == getattr(some, name).dtypes
 
 
+def test_stopped_run_goes_on_in_a_new_session(spark, inputs, scratch_dir):
+    requests = request(spark, "mine", norm="KR")
+
+    def stopped(windows):
+        raise RuntimeError("made up for the test")
+
+    def run(session, model, presets=None):
+        tables = [session.createDataFrame(t.collect(), t.schema) for t in (*inputs[:2], presets or inputs[2], requests)]
+        return run_pipeline(*tables, models={"mine": model}, journal=Journal(session, scratch_dir))
+
+    def stages():
+        return sorted(r.stage for r in Journal(spark, scratch_dir).finished().collect())
+
+    with pytest.raises(Exception, match="made up for the test"):
+        run(spark, stopped)
+    before = stages()
+    assert before == ["matrix", "ratio", "weights"]
+    merged = run(spark.newSession(), BOX_MEAN).merged.collect()
+    assert merged and stages() == sorted([*before, "scores", "loops"])
+    # Once more computes nothing, and other presets only call the loops again.
+    assert sorted(run(spark.newSession(), BOX_MEAN).merged.collect()) == sorted(merged)
+    assert len(stages()) == 5
+    run(spark.newSession(), BOX_MEAN, inputs[2].withColumn("threshold", F.lit(50.0)))
+    assert stages().count("loops") == 2 and len(stages()) == 6
+
+
+def test_run_files(spark, inputs, scratch_dir):
+    run = run_pipeline(*inputs, request(spark, "boxmean"))
+    write_run(run, f"{scratch_dir}/run")
+    loops = files.read_loop_files(spark, f"{scratch_dir}/run/loops", "request_id long, chr1 string, res int")
+    merged = files.read_loop_files(spark, f"{scratch_dir}/run/merged", "request_id long")
+    place = ["x1", "y1", "score"]
+    assert sorted(loops.select(place).collect()) == sorted(run.loops.select(place).collect())
+    assert sorted(merged.select(place).collect()) == sorted(run.merged.select(place).collect())
+    summary = spark.read.csv(f"{scratch_dir}/run/summary", header=True).collect()
+    assert [(r.request_id, r.chrom, r.n_loops) for r in summary] == [("1", "chr1", str(run.loops.count()))]
+
+
+def test_matrices_without_balance_are_reported(spark, inputs):
+    _, sizes, presets = inputs
+    # Bin 0 meets bins 1 and 2, which meet nothing else: no weights make their sums equal.
+    rows = [("s", "chr1", 0, "chr1", k * 10_000, 1.0, 1, NOW) for k in (1, 2)]
+    run = run_pipeline(spark.createDataFrame(rows, CONTACTS), sizes, presets, request(spark, "boxmean", norm="KR"))
+    assert [(r.chrom, r.res, r.norm) for r in run.unbalanced.collect()] == [("chr1", 10_000, "KR")]
+
+
+def test_functions_reach_workers_without_the_package(tmp_path):
+    functions = [
+        tiles._score_blocks(BOX_MEAN, 128, 64, ["sample", "bi", "bj"]),
+        normalize._balance_in_task(50, 1e-3, 0.0),
+    ]
+    (tmp_path / "functions").write_bytes(cloudpickle.dumps(functions))
+    check = "import pickle, sys; pickle.load(open('functions', 'rb')); assert not any('chromaloop' in m for m in sys.modules if sys.modules[m].__spec__)"
+    paths = [p for p in sys.path if "site-packages" in p or "pyspark" in p]
+    subprocess.run(
+        [sys.executable, "-c", check], cwd=tmp_path, env={"PYTHONPATH": os.pathsep.join(paths)}, check=True, timeout=120
+    )
+
+
 def test_huge_positions_are_not_fractional(spark):
     rows = spark.createDataFrame([("1e30",), ("5000.7",), ("5000",), ("bad",)], "t string")
     assert [r.f for r in rows.select(is_fractional(F.col("t")).alias("f")).collect()] == [False, True, False, False]
