@@ -219,7 +219,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.filter("doc_id is not null and text is not null").selectExpr(
         "cast(doc_id as long) doc_id", "cast(text as string) text"
     )
-    seeds = cut_lineage(texts.mapInArrow(_seeds, "doc_id long, seed long, at int"), "seeds")
+    # Found anew on each of two readings: seeds take more room than the texts.
+    seeds = texts.mapInArrow(_seeds, "doc_id long, seed long, at int")
     place = F.struct("doc_id", "at")
     shared = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
     matches = (
