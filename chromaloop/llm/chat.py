@@ -9,11 +9,13 @@ rendered with a marker before each role.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Closes a turn.
 TURN_END = "<|end|>\n"
+#: What opens a marker, and what stands for it inside a turn, so that no text can pose as a marker.
+OPENING, HARMLESS = "<|", "< |"
 UNKNOWN_ROLE = "user"
 
 
@@ -60,8 +62,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     ``assistant_spans`` holds first and end character of each assistant turn's
     text, so a trainer can leave the other turns out of the loss.  ``n_equal``
-    counts the conversations with exactly these turns.
+    counts the conversations with exactly these turns.  A ``<|`` inside a role or text becomes ``< |``.
     """
+
+    def harmless(part: Column) -> Column:
+        return F.replace(part, F.lit(OPENING), F.lit(HARMLESS))
+
+    chats = longest_conversations(turns).withColumn(
+        "turns",
+        F.transform("turns", lambda t: F.struct(harmless(t["role"]).alias("role"), harmless(t["text"]).alias("text"))),
+    )
     opened = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n")))
     blocks = F.zip_with(opened, "turns", lambda o, t: F.concat(o, t["text"], F.lit(TURN_END)))
     walked = F.aggregate(
@@ -85,7 +95,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
             .alias("spans"),
         ),
     )
-    return longest_conversations(turns).select(
+    return chats.select(
         "conv_id",
         F.size("turns").alias("n_turns"),
         "n_equal",

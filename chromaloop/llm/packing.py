@@ -22,8 +22,8 @@ from chromaloop.llm.words import SPACE_CLASS
 
 #: Characters of one sequence.
 CAPACITY = 4096
-#: Text bytes of one group, on average.
-GROUP_BYTES = 8 << 20
+#: Text bytes and documents of one group, on average.  Packing a group compares its pieces, so both are bounded.
+GROUP_BYTES, GROUP_ROWS = 8 << 20, 10_000
 
 PACKS = (
     "pack_id long, doc_ids array<long>, sources array<string>, starts array<long>, texts array<string>, n_chars long"
@@ -100,8 +100,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     with nothing.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(1, math.ceil(total / GROUP_BYTES))
+    total, count = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)), F.count("*")).first()
+    groups = max(1, math.ceil(total / GROUP_BYTES), math.ceil(count / GROUP_ROWS))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),

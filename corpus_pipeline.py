@@ -20,7 +20,9 @@ from chromaloop.session import cut_lineage
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return with_verdicts(docs).filter("quality.kept").select(docs.columns)
+    own = docs.withColumnRenamed("quality", "_quality")  # the name that the verdicts take
+    kept = with_verdicts(own).filter("quality.kept").select(own.columns)
+    return kept.withColumnRenamed("_quality", "quality")
 
 
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
