@@ -3,10 +3,11 @@
 Points are collapsed to distinct pixels that carry their multiplicity, so a
 repeated pixel still counts once per point.  The steps are:
 
-1. neighbour pairs within ``eps`` by an offset equi-join,
-2. ``n_neighbours`` per pixel and the core flag (``>= min_samples``),
-3. connected components of the core-core graph (large-star / small-star),
-   labelled by the smallest core id ``bin1 * 2^32 + bin2``,
+1. ``n_neighbours`` per pixel in one aggregate, and the core flag (``>= min_samples``),
+2. core pixels of one row that follow each other within ``eps`` form a run, and
+   runs are linked where core pixels of different rows lie within ``eps``,
+3. connected components of the runs (large-star / small-star), labelled by the
+   smallest core id ``bin1 * 2^32 + bin2``: far fewer vertices than pixels,
 4. border pixels take the smallest label among the cores they touch;
    everything else is noise (null label).
 
@@ -15,58 +16,60 @@ No step gathers a score set, a chromosome or a cluster into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chromaloop.functions import pixel_id
-from chromaloop.operators.candidates import SCORE_SET, candidate_points
+from chromaloop.operators.candidates import SCORE_SET
 from chromaloop.operators.components import connected_components
-from chromaloop.operators.neighbours import neighbour_counts, neighbour_pairs
+from chromaloop.operators.neighbours import disc_offsets, neighbour_pairs, next_row_offsets, point_density
 from chromaloop.session import cut_lineage
 
+PIXEL = [*SCORE_SET, "bin1", "bin2"]
 
-def core_points(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct candidate pixels with density, plus the neighbour pairs found.
 
-    Returns ``(points, pairs)``; points have ``multiplicity``, ``peak``,
-    ``n_neighbours`` and ``is_core``.
-    """
-    points = candidate_points(candidates)
-    pairs = neighbour_pairs(points.select(*SCORE_SET, "bin1", "bin2", "eps", "multiplicity"))
-    dense = neighbour_counts(points, pairs).withColumn(
-        "is_core", F.col("n_neighbours") >= F.col("min_samples")
-    )
-    return dense, pairs
+def core_points(candidates: DataFrame) -> DataFrame:
+    """Distinct candidate pixels with ``multiplicity``, ``peak``, ``n_neighbours`` and ``is_core``."""
+    return point_density(candidates).withColumn("is_core", F.col("n_neighbours") >= F.col("min_samples"))
+
+
+def with_runs(cores: DataFrame) -> DataFrame:
+    """``cores`` with ``run``, the id of the first pixel of each one's run: a row's pixels with gaps within ``eps``."""
+    row = Window.partitionBy(*SCORE_SET, "bin1").orderBy("bin2")
+    opens = F.coalesce(F.col("bin2") - F.lag("bin2").over(row) > F.col("eps"), F.lit(True))
+    first = F.when(F.col("opens"), pixel_id(F.col("bin1"), F.col("bin2")))
+    return cores.withColumn("opens", opens).withColumn("run", F.last(first, ignorenulls=True).over(row)).drop("opens")
 
 
 def cluster_points(candidates: DataFrame) -> DataFrame:
     """Distinct candidate pixels with ``multiplicity``, ``peak``, ``is_core`` and ``cluster``."""
-    dense, _ = core_points(candidates)
-    # The density table feeds four joins below; materialise it once.
-    points = cut_lineage(dense.withColumn("id", pixel_id(F.col("bin1"), F.col("bin2"))))
-    core_ids = points.filter("is_core").select(*SCORE_SET, "id")
+    columns = [*PIXEL, "eps", "multiplicity", "peak", "n_neighbours", "is_core"]
+    points = cut_lineage(core_points(candidates).select(columns), "points")
+    cores = cut_lineage(with_runs(points.filter("is_core")), "core-runs")
 
-    # Pairs again, now carrying id and core flag of both ends.
-    flagged = neighbour_pairs(points.select(*SCORE_SET, "bin1", "bin2", "eps", "id", "is_core"))
-    core_edges = flagged.filter(F.col("a_is_core") & F.col("b_is_core")).select(
-        *SCORE_SET, F.col("a_id").alias("src"), F.col("b_id").alias("dst")
+    links = (
+        neighbour_pairs(cores.select(*PIXEL, "eps", "run"), offsets=next_row_offsets)
+        .select(*SCORE_SET, F.col("a_run").alias("src"), F.col("b_run").alias("dst"))
+        .distinct()
     )
-    labels = connected_components(core_ids, core_edges, SCORE_SET).select(*SCORE_SET, "id", "label")
+    runs = cores.select(*SCORE_SET, F.col("run").alias("id")).distinct()
+    labels = connected_components(runs, links, SCORE_SET).withColumnsRenamed({"id": "run", "label": "cluster"})
+    clustered = cores.join(labels, [*SCORE_SET, "run"]).drop("run")
 
-    # Border pixels: not core, within eps of at least one core.
-    touches = flagged.filter(F.col("a_is_core") != F.col("b_is_core")).select(
-        *SCORE_SET,
-        F.when(F.col("a_is_core"), F.col("b_id")).otherwise(F.col("a_id")).alias("id"),
-        F.when(F.col("a_is_core"), F.col("a_id")).otherwise(F.col("b_id")).alias("core_id"),
-    )
+    # Pixels that aren't core: those with a core within eps are borders.
+    others = points.filter("not is_core")
     borders = (
-        touches.join(labels.withColumnRenamed("id", "core_id"), [*SCORE_SET, "core_id"])
-        .groupBy(*SCORE_SET, "id")
-        .agg(F.min("label").alias("label"))
-    )
-    assigned = labels.unionByName(borders)
-    return (
-        points.join(assigned, [*SCORE_SET, "id"], "left")
-        .withColumnRenamed("label", "cluster")
-        .drop("id")
+        others.filter("n_neighbours > multiplicity")
+        .withColumn("o", F.explode(disc_offsets(F.col("eps"))))
+        .select(
+            *SCORE_SET,
+            F.col("bin1").alias("x"),
+            F.col("bin2").alias("y"),
+            (F.col("bin1") + F.col("o.dx")).alias("bin1"),
+            (F.col("bin2") + F.col("o.dy")).alias("bin2"),
+        )
+        .join(clustered.select(*PIXEL, "cluster"), PIXEL)
+        .groupBy(*SCORE_SET, F.col("x").alias("bin1"), F.col("y").alias("bin2"))
+        .agg(F.min("cluster").alias("cluster"))
     )
+    return clustered.unionByName(others.join(borders, PIXEL, "left"))

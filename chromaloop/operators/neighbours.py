@@ -9,35 +9,66 @@ once, from its smaller end, with a shuffle on the pixel key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromaloop.operators.candidates import SCORE_SET
 
 
-def half_plane_offsets(eps: Column) -> Column:
-    """Array of structs (dx, dy) with 0 < (dx, dy) in lexicographic order and dx^2 + dy^2 <= eps^2."""
+def disc_offsets(eps: Column) -> Column:
+    """Array of structs (dx, dy) with dx^2 + dy^2 <= eps^2, the centre included."""
     r = F.floor(eps).cast("long")
-    return F.filter(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(0).cast("long"), r),
-                lambda dx: F.transform(
-                    F.sequence(-r, r), lambda dy: F.struct(dx.alias("dx"), dy.alias("dy"))
-                ),
-            )
-        ),
-        lambda o: ((o["dx"] > 0) | (o["dy"] > 0))
-        & ((o["dx"] * o["dx"] + o["dy"] * o["dy"]).cast("double") <= eps * eps),
+    steps = F.sequence(-r, r)
+    square = F.flatten(F.transform(steps, lambda dx: F.transform(steps, lambda dy: F.struct(dx.alias("dx"), dy.alias("dy")))))
+    return F.filter(square, lambda o: (o["dx"] * o["dx"] + o["dy"] * o["dy"]).cast("double") <= eps * eps)
+
+
+def half_plane_offsets(eps: Column) -> Column:
+    """The offsets of the disc that lead to larger pixels: 0 < (dx, dy) in lexicographic order."""
+    return F.filter(disc_offsets(eps), lambda o: (o["dx"] > 0) | ((o["dx"] == 0) & (o["dy"] > 0)))
+
+
+def next_row_offsets(eps: Column) -> Column:
+    """The offsets of the disc that lead to pixels of a larger first bin."""
+    return F.filter(disc_offsets(eps), lambda o: o["dx"] > 0)
+
+
+def point_density(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """One row per distinct pixel: ``multiplicity``, ``peak`` and ``n_neighbours``, with its eps and min_samples.
+
+    ``n_neighbours`` counts the points within the radius, the pixel's own included.
+    Every candidate counts itself in at all places within its radius, so one aggregate
+    with map-side combine gives the counts, and no pair is ever listed.
+    """
+    group = group or SCORE_SET
+    own = (F.col("o.dx") == 0) & (F.col("o.dy") == 0)
+    return (
+        candidates.select(*group, "bin1", "bin2", "eps", "min_samples", "score", F.explode(disc_offsets(F.col("eps"))).alias("o"))
+        .select(
+            *group,
+            (F.col("bin1") + F.col("o.dx")).alias("bin1"),
+            (F.col("bin2") + F.col("o.dy")).alias("bin2"),
+            "eps",
+            "min_samples",
+            F.when(own, F.col("score")).alias("peak"),
+            own.cast("long").alias("own"),
+        )
+        .groupBy(*group, "bin1", "bin2", "eps", "min_samples")
+        .agg(F.sum("own").alias("multiplicity"), F.max("peak").alias("peak"), F.count(F.lit(1)).alias("n_neighbours"))
+        .filter("multiplicity > 0")
     )
 
 
-def neighbour_pairs(points: DataFrame, group: list[str] | None = None) -> DataFrame:
+def neighbour_pairs(
+    points: DataFrame, group: list[str] | None = None, offsets: Callable[[Column], Column] = half_plane_offsets
+) -> DataFrame:
     """Unordered pairs of distinct points within ``eps`` of each other, radius inclusive.
 
     ``points`` has the group columns, ``bin1``, ``bin2``, ``eps`` and any
     payload; payload columns come back prefixed ``a_`` and ``b_``, where ``a``
-    is the smaller pixel by (bin1, bin2).
+    is the smaller pixel by (bin1, bin2).  ``offsets`` gives the places to look at from ``a``.
     """
     group = group or SCORE_SET
     payload = [c for c in points.columns if c not in group + ["bin1", "bin2", "eps"]]
@@ -46,7 +77,7 @@ def neighbour_pairs(points: DataFrame, group: list[str] | None = None) -> DataFr
         F.col("bin1").alias("a_bin1"),
         F.col("bin2").alias("a_bin2"),
         *[F.col(c).alias(f"a_{c}") for c in payload],
-        F.explode(half_plane_offsets(F.col("eps"))).alias("o"),
+        F.explode(offsets(F.col("eps"))).alias("o"),
     ).select(
         *group,
         "a_bin1",
@@ -62,29 +93,3 @@ def neighbour_pairs(points: DataFrame, group: list[str] | None = None) -> DataFr
         *[F.col(c).alias(f"b_{c}") for c in payload],
     )
     return probe.join(target, [*group, "b_bin1", "b_bin2"], "inner")
-
-
-def neighbour_counts(points: DataFrame, pairs: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Add ``n_neighbours``: points within the radius, the pixel's own points included.
-
-    ``points`` needs ``multiplicity``; ``pairs`` comes from :func:`neighbour_pairs`.
-    The self term and both directions of each pair are summed in one aggregate.
-    """
-    group = group or SCORE_SET
-    contrib = pairs.select(
-        *group,
-        F.col("a_bin1").alias("bin1"),
-        F.col("a_bin2").alias("bin2"),
-        F.col("b_multiplicity").alias("n"),
-    ).unionByName(
-        pairs.select(
-            *group,
-            F.col("b_bin1").alias("bin1"),
-            F.col("b_bin2").alias("bin2"),
-            F.col("a_multiplicity").alias("n"),
-        )
-    )
-    around = contrib.groupBy(*group, "bin1", "bin2").agg(F.sum("n").alias("n_around"))
-    return points.join(around, [*group, "bin1", "bin2"], "left").withColumn(
-        "n_neighbours", F.col("multiplicity") + F.coalesce(F.col("n_around"), F.lit(0))
-    ).drop("n_around")

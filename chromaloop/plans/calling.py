@@ -28,8 +28,7 @@ def pixel_pairs(scores: DataFrame, presets: DataFrame) -> DataFrame:
 
 def pixel_density(scores: DataFrame, presets: DataFrame) -> DataFrame:
     """Per distinct candidate pixel: points, points within the radius, core flag."""
-    points, _ = core_points(loop_candidates(scores, presets))
-    return points.select(
+    return core_points(loop_candidates(scores, presets)).select(
         *SCORE_SET, "bin1", "bin2", "multiplicity", "n_neighbours", "is_core"
     )
 

@@ -26,6 +26,11 @@ def test_neighbour_join_is_an_equi_join(spark, sf001):
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
 
 
+def test_density_joins_no_pixels(spark, sf001):
+    keys = [line for line in plan(calling.core_pixels(spark, sf001)).splitlines() if "keys" in line and "Left" in line]
+    assert not any("bin1" in line for line in keys)
+
+
 def test_merge_distance_join_is_an_equi_join(spark, sf001):
     loops = read_table(spark, sf001, "loop_calls")
     text = plan(far_from(loops.filter("level = 1"), loops.filter("level = 0"), ["sample"], 20000))
