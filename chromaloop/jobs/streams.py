@@ -12,9 +12,13 @@ from chromaloop.streaming.loops import read_loop_table, start_loop_stream
 from chromaloop.tables import read_table, stream_table
 
 
-def stream_loop_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loops called continuously from the pixel score stream, read once all scores arrived."""
-    work = scratch_path(spark, "loop-stream")
+def stream_loop_calls(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Loops called continuously from the pixel score stream, read once all scores arrived.
+
+    ``work`` is the folder of its progress and tables; a stopped stream goes on if it
+    gets the same one again.
+    """
+    work = work or scratch_path(spark, "loop-stream")
     query = start_loop_stream(
         stream_table(spark, base_dir, "pixel_scores", SCORES_SCHEMA),
         read_table(spark, base_dir, "call_presets"),
@@ -26,9 +30,12 @@ def stream_loop_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_loop_table(spark, f"{work}/loops")
 
 
-def stream_contact_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contact matrices maintained from the contact stream, read once all rows arrived."""
-    work = scratch_path(spark, "matrix-stream")
+def stream_contact_matrix(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Contact matrices maintained from the contact stream, read once all rows arrived.
+
+    ``work`` is the folder of its progress and tables, as in :func:`stream_loop_calls`.
+    """
+    work = work or scratch_path(spark, "matrix-stream")
     query = start_matrix_stream(
         stream_table(spark, base_dir, "hic_contacts", CONTACTS_SCHEMA),
         read_table(spark, base_dir, "chrom_sizes"),
