@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chromaloop.functions import finite_or, to_bin
+from chromaloop.session import cut_lineage
 
 # A decimal or exponent-form number, as accepted for positions and values.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -216,17 +217,30 @@ def dump_matrices(files: DataFrame) -> DataFrame:
 
 def join_observed_oe(files: DataFrame, lines: DataFrame, bad_positions: str = "zero") -> DataFrame:
     """Observed and O/E rows of each matrix paired on (pos1, pos2), repeats one to one in line order."""
-    parsed = parse_lines(files, lines, bad_positions)
+    # Ranking reads the rows twice, and text is dear to parse: it is parsed once.
+    parsed = cut_lineage(parse_lines(files, lines, bad_positions), "dump-rows")
     ranked = occurrence_index(parsed, ["dump_id", "pos1", "pos2"], "line_no")
-    matrices = dump_matrices(files)
-    obs = ranked.join(
-        matrices.select(*MATRIX, F.col("obs_id").alias("dump_id")), "dump_id"
-    ).select(*MATRIX, "pos1", "pos2", "occurrence", F.col("line_no").alias("obs_line"), F.col("value").alias("observed"))
-    oe = ranked.join(
-        matrices.select(*MATRIX, F.col("oe_id").alias("dump_id")), "dump_id"
-    ).select(*MATRIX, "pos1", "pos2", "occurrence", F.col("line_no").alias("oe_line"), F.col("value").alias("oe"))
-    return obs.join(oe, [*MATRIX, "pos1", "pos2", "occurrence"]).select(
-        *MATRIX, "pos1", "pos2", "obs_line", "oe_line", "observed", "oe"
+    sides = F.array(
+        F.struct(F.col("obs_id").alias("dump_id"), F.lit(True).alias("observed")),
+        F.struct(F.col("oe_id").alias("dump_id"), F.lit(False).alias("observed")),
+    )
+    matrices = dump_matrices(files).select(*MATRIX, F.explode(sides).alias("side")).select(*MATRIX, "side.*")
+
+    def of(observed: bool, column: str) -> Column:
+        return F.max(F.when(F.col("observed") == observed, F.col(column)))
+
+    # Each file has one row per position and occurrence, so both meet in one aggregate.
+    return (
+        ranked.join(matrices, "dump_id")
+        .groupBy(*MATRIX, "pos1", "pos2", "occurrence")
+        .agg(
+            of(True, "line_no").alias("obs_line"),
+            of(False, "line_no").alias("oe_line"),
+            of(True, "value").alias("observed"),
+            of(False, "value").alias("oe"),
+        )
+        .filter("obs_line is not null and oe_line is not null")
+        .drop("occurrence")
     )
 
 

@@ -49,6 +49,10 @@ def test_matrix_scan_is_pruned_and_filtered(spark, sf001):
     assert "PushedFilters: [IsNotNull(value)" in text or "IsNotNull(value)" in text
 
 
+def test_paired_dumps_are_parsed_before_they_are_paired(spark, sf001):
+    assert "text:string" not in plan(dumps.join_observed_oe(spark, sf001))
+
+
 def test_dump_parsing_reads_only_needed_columns(spark, sf001):
     text = plan(dumps.parse_dump_lines(spark, sf001))
     scans = [line for line in text.splitlines() if "ReadSchema" in line]
