@@ -29,7 +29,8 @@ RUNS = (3, 4)
 #: Labelled documents to train on: at most so many of each label, of at most so many bytes each.
 TRAIN_DOCUMENTS = 1500
 TRAIN_BYTES = 10_000
-EPOCHS = 4
+#: Passes over these documents: at least so many, and more for a small sample, up to about so many steps.
+EPOCHS, STEPS = 4, 6000
 #: Step size of the first document; it falls evenly to zero.
 STEP = 4.0
 LABELS = 2
@@ -121,9 +122,10 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> SubwordModel:
         bucket, count = np.unique(text_features(data, np.array([0, len(data)]))[0], return_counts=True)
         bags.append((bucket, (count / max(1, count.sum())).astype(np.float32)))
     wanted = np.eye(LABELS)[labels]
-    for done, i in enumerate(np.concatenate([rng.permutation(len(bags)) for _ in range(EPOCHS)]).astype(int)):
+    epochs = max(EPOCHS, STEPS // max(1, len(bags)))
+    for done, i in enumerate(np.concatenate([rng.permutation(len(bags)) for _ in range(epochs)])):
         bucket, share = bags[i]
-        step = STEP * (1 - done / (EPOCHS * len(bags)))
+        step = STEP * (1 - done / (epochs * len(bags)))
         average = share @ vectors[bucket]
         error = wanted[i] - _softmax(layer @ average + base)
         vectors[bucket] += step * share[:, None] * (error @ layer)
