@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chromaloop.operators.merge import loop_centres as centres
 from chromaloop.operators.merge import merge_counts, merge_levels
-from chromaloop.plans import calling
+from chromaloop.plans import calling, tuning
 from chromaloop.schemas import DEFAULT_TOLERANCE
 from chromaloop.tables import read_table
 
@@ -72,3 +72,8 @@ def loop_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     return centres(read_table(spark, base_dir, "loop_calls")).select(
         "loop_id", "sample", "res", "level", "chr1", "cx", "cy"
     )
+
+
+def tune_calling_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidates, loops and their distance from the strongest pixel, for 30 settings of every score set."""
+    return tuning.compare_settings(*_scores(spark, base_dir))

@@ -174,16 +174,20 @@ def contact_rejects(contacts: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
     return all_copies.select(*cols).unionByName(repeats.select(*cols)).unionByName(negatives.select(*cols))
 
 
-def clean_contacts(contacts: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
-    """Distinct contact rows with a non-negative value and both ends on known chromosomes.
+def usable_contacts(contacts: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
+    """Distinct contact rows with a value and both ends on known chromosomes: those that enter a matrix.
 
     Columns are unchanged and ends are not reordered; inter-chromosomal rows stay.
     """
-    v = F.col("value")
     return (
         with_lengths(contacts, chrom_sizes)
-        .filter(_valid_value(v) & (v >= 0))
+        .filter(_valid_value(F.col("value")))
         .filter(_in_range(F.col("pos1"), F.col("len1")) & _in_range(F.col("pos2"), F.col("len2")))
         .select(*CONTACT_COLUMNS)
         .dropDuplicates()
     )
+
+
+def clean_contacts(contacts: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
+    """The usable contacts without negative values."""
+    return usable_contacts(contacts.filter(F.col("value") >= 0), chrom_sizes)
