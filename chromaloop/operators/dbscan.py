@@ -54,7 +54,7 @@ def cluster_points(candidates: DataFrame) -> DataFrame:
     )
     runs = cores.select(*SCORE_SET, F.col("run").alias("id")).distinct()
     labels = connected_components(runs, links, SCORE_SET).withColumnsRenamed({"id": "run", "label": "cluster"})
-    clustered = cores.join(labels, [*SCORE_SET, "run"]).drop("run")
+    clustered = cores.join(labels.hint("merge"), [*SCORE_SET, "run"]).drop("run")
 
     # Pixels that aren't core: those with a core within eps are borders.
     others = points.filter("not is_core")
@@ -68,8 +68,8 @@ def cluster_points(candidates: DataFrame) -> DataFrame:
             (F.col("bin1") + F.col("o.dx")).alias("bin1"),
             (F.col("bin2") + F.col("o.dy")).alias("bin2"),
         )
-        .join(clustered.select(*PIXEL, "cluster"), PIXEL)
+        .join(clustered.select(*PIXEL, "cluster").hint("merge"), PIXEL)
         .groupBy(*SCORE_SET, F.col("x").alias("bin1"), F.col("y").alias("bin2"))
         .agg(F.min("cluster").alias("cluster"))
     )
-    return clustered.unionByName(others.join(borders, PIXEL, "left"))
+    return clustered.unionByName(others.join(borders.hint("merge"), PIXEL, "left"))

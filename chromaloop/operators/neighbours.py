@@ -92,4 +92,4 @@ def neighbour_pairs(
         F.col("bin2").alias("b_bin2"),
         *[F.col(c).alias(f"b_{c}") for c in payload],
     )
-    return probe.join(target, [*group, "b_bin1", "b_bin2"], "inner")
+    return probe.join(target.hint("merge"), [*group, "b_bin1", "b_bin2"], "inner")
