@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chromaloop.operators.merge import far_from
 from chromaloop.plans import calling
 
 PRESETS = "res int, threshold double, min_dist int, eps double, min_samples int"
@@ -32,3 +33,13 @@ def test_clustered_pixels_are_not_broadcast(scores, presets):
     clusters = calling.pixel_clusters(scores, presets)
     assert broadcasts(clusters) == 0
     assert clusters.agg(F.count("cluster"), F.countDistinct("cluster"), F.count("*")).first()[:] == (6, 2, 7)
+
+
+def test_kept_loops_are_not_broadcast_in_a_merge(spark):
+    loops = spark.createDataFrame(
+        [("s", "chr1", "chr1", x, x + 10, x, x + 10) for x in (0, 5000, 90000)],
+        "sample string, chr1 string, chr2 string, x1 long, x2 long, y1 long, y2 long",
+    )
+    left = far_from(loops, loops.filter("x1 = 0"), ["sample"], 20000)
+    assert broadcasts(left) == 0
+    assert [r.x1 for r in left.collect()] == [90000]
