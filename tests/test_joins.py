@@ -43,3 +43,9 @@ def test_kept_loops_are_not_broadcast_in_a_merge(spark):
     left = far_from(loops, loops.filter("x1 = 0"), ["sample"], 20000)
     assert broadcasts(left) == 0
     assert [r.x1 for r in left.collect()] == [90000]
+
+
+def test_called_loops_are_not_broadcast(scores, presets):
+    loops = calling.call_loops(scores, presets)
+    assert broadcasts(loops) == 0
+    assert sorted(r.x1 for r in loops.collect()) == [55000, 205000]
