@@ -49,3 +49,9 @@ def test_called_loops_are_not_broadcast(scores, presets):
     loops = calling.call_loops(scores, presets)
     assert broadcasts(loops) == 0
     assert sorted(r.x1 for r in loops.collect()) == [55000, 205000]
+
+
+def test_clustering_counts_broadcast_score_sets_at_most(scores, presets):
+    stats = calling.clustering_summary(scores, presets)
+    assert broadcasts(stats) <= 1  # the counts, one row per score set
+    assert stats.select("n_candidates", "n_clustered", "n_clusters").first()[:] == (7, 6, 2)
