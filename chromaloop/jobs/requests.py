@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromaloop.operators.merge import merge_levels
-from chromaloop.operators.requests import expand_requests, validate_requests
+from chromaloop.operators.requests import expand_requests, params_hash, validate_requests
 from chromaloop.plans import calling
 from chromaloop.plans.resume import serve_requests
 from chromaloop.session import checkpoint_dir
@@ -39,22 +39,28 @@ def run_summary(units: DataFrame, loops: DataFrame) -> DataFrame:
 
     The merge treats each of a request's resolutions as one level, finest
     first, with the request's own tolerance; loops are computed once per
-    score set and shared by every request that names it.
+    score set and shared by every request that names it.  Requests that ask for
+    the same resolutions with the same tolerance share one merge too, so
+    the loops are not repeated for each request.
     """
     per_set = loops.groupBy("sample", F.col("chr1").alias("chrom"), "res").agg(
         F.count(F.lit(1)).alias("n_loops")
     )
-    tagged = units.select("request_id", "sample", F.col("chrom").alias("chr1"), "res", "tolerance").join(
-        loops, ["sample", "chr1", "res"]
-    )
-    merged = merge_levels(tagged, ["request_id"], "res", "tolerance")
-    n_merged = merged.groupBy("request_id", F.col("chr1").alias("chrom")).agg(
-        F.count(F.lit(1)).alias("n_merged")
+    levels = F.sort_array(F.collect_list(F.struct("sample", "res", "tolerance")))
+    asked = units.groupBy("request_id", "chrom").agg(levels.alias("levels")).withColumn("merge", params_hash("levels"))
+    tagged = (
+        asked.select("merge", F.col("chrom").alias("chr1"), "levels")
+        .dropDuplicates(["merge", "chr1"])
+        .select("merge", "chr1", F.inline("levels"))
+        .join(loops.hint("merge"), ["sample", "chr1", "res"])
     )
+    merged = merge_levels(tagged, ["merge"], "res", "tolerance")
+    per_merge = merged.groupBy("merge", F.col("chr1").alias("chrom")).agg(F.count(F.lit(1)).alias("n_merged"))
+    n_merged = asked.select("request_id", "chrom", "merge").join(per_merge, ["merge", "chrom"]).drop("merge")
     return (
         units.select("request_id", "sample", "chrom", "res")
         .join(per_set, ["sample", "chrom", "res"], "left")
-        .join(n_merged, ["request_id", "chrom"], "left")
+        .join(n_merged.hint("merge"), ["request_id", "chrom"], "left")
         .select(
             "request_id",
             "chrom",

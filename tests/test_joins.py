@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chromaloop.operators.merge import far_from
+from chromaloop.jobs import requests
+from chromaloop.operators.merge import far_from, merge_levels
 from chromaloop.plans import calling
 
 PRESETS = "res int, threshold double, min_dist int, eps double, min_samples int"
@@ -55,3 +56,22 @@ def test_clustering_counts_broadcast_score_sets_at_most(scores, presets):
     stats = calling.clustering_summary(scores, presets)
     assert broadcasts(stats) <= 1  # the counts, one row per score set
     assert stats.select("n_candidates", "n_clustered", "n_clusters").first()[:] == (7, 6, 2)
+
+
+def test_equal_requests_share_one_merge(spark, monkeypatch):
+    merged = []
+
+    def merge(loops, *rest):
+        merged.append(loops.count())
+        return merge_levels(loops, *rest)
+
+    monkeypatch.setattr(requests, "merge_levels", merge)
+    asked = [(i, "s", "chr1", r, 20000) for i in (1, 2, 3) for r in (5000, 10000)] + [(4, "s", "chr1", 10000, 20000)]
+    units = spark.createDataFrame(asked, "request_id long, sample string, chrom string, res int, tolerance long")
+    loops = spark.createDataFrame(
+        [("s", "chr1", "chr1", x, x + r, x, x + r, r) for x, r in ((0, 5000), (0, 10000), (90000, 10000))],
+        "sample string, chr1 string, chr2 string, x1 long, x2 long, y1 long, y2 long, res int",
+    )
+    found = {(r.request_id, r.res): (r.n_loops, r.n_merged) for r in requests.run_summary(units, loops).collect()}
+    assert found == {(i, r): (n, 2) for i in (1, 2, 3) for r, n in ((5000, 1), (10000, 2))} | {(4, 10000): (2, 2)}
+    assert merged == [5]  # three loops for the first three requests, two for the last one
