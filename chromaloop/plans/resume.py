@@ -85,7 +85,7 @@ def stored_loops(units: DataFrame, store: str) -> DataFrame:
     if loops is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LOOP_TYPES))
     keyed = units.select("request_id", "sample", F.col("chrom").alias("chr1"), "res", "params_hash")
-    return keyed.join(loops, ["params_hash", "sample", "chr1", "res"]).select(*cols)
+    return keyed.join(loops.hint("merge"), ["params_hash", "sample", "chr1", "res"]).select(*cols)
 
 
 _LOOP_TYPES = [

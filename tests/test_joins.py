@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chromaloop.jobs import requests
 from chromaloop.operators.merge import far_from, merge_levels
 from chromaloop.plans import calling
+from chromaloop.plans.resume import stored_loops
 
 PRESETS = "res int, threshold double, min_dist int, eps double, min_samples int"
 
@@ -75,3 +76,14 @@ def test_equal_requests_share_one_merge(spark, monkeypatch):
     found = {(r.request_id, r.res): (r.n_loops, r.n_merged) for r in requests.run_summary(units, loops).collect()}
     assert found == {(i, r): (n, 2) for i in (1, 2, 3) for r, n in ((5000, 1), (10000, 2))} | {(4, 10000): (2, 2)}
     assert merged == [5]  # three loops for the first three requests, two for the last one
+
+
+def test_stored_loops_are_not_broadcast(spark, tmp_path):
+    row = ("s", "chr1", 0, 5000, "chr1", 50000, 55000, ".", 0.9, "0,0,0", 5000, "p")
+    columns = "sample string, chr1 string, x1 long, x2 long, chr2 string, y1 long, y2 long, name string, score double, color string, res int, params_hash string"
+    keys = ["params_hash", "sample", "chr1", "res"]
+    spark.createDataFrame([row], columns).write.partitionBy(*keys).parquet(f"{tmp_path}/loops")
+    units = spark.createDataFrame([(7, "s", "chr1", 5000, "p")], "request_id long, sample string, chrom string, res int, params_hash string")
+    served = stored_loops(units, str(tmp_path))
+    assert broadcasts(served) == 0
+    assert [(r.request_id, r.y1) for r in served.collect()] == [(7, 50000)]
