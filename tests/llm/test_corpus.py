@@ -233,6 +233,16 @@ def test_lines_with_changed_words_are_similar(spark):
     assert sum(expected.values()) >= 55 and found == expected
 
 
+def test_edit_distances_stop_once_too_many_edits_are_certain():
+    rng = random.Random(9)
+    for _ in range(200):
+        a, b = ("".join(rng.choices("abc ", k=rng.randrange(40))) for _ in range(2))
+        whole = lines.edit_distance(a, b)
+        for most in (0, 3, 10, 40):
+            found = lines.edit_distance(a, b, most)
+            assert found == whole if whole <= most else found > most
+
+
 def test_many_lines_that_share_a_run_form_their_groups(spark):
     rng = random.Random(8)
     shared = prose(rng, 12)
