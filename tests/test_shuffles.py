@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from chromaloop.operators import expected as exp
 from chromaloop.operators import matrix as mx
 from chromaloop.schemas import CONTACTS_SCHEMA
 
@@ -26,3 +27,10 @@ def test_contacts_are_shuffled_once_for_all_resolutions(matrix):
         (10000, 0, 1): 6.0, (10000, 0, 9): 2.0,
         (25000, 0, 0): 6.0, (25000, 0, 3): 2.0,
     }
+
+
+def test_second_bins_are_not_shuffled_to_their_expected_values(matrix):
+    plan = exp.with_expected(matrix)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index(" AS bin2#") < plan.index("Join ")  # operators above come later
+    found = {(r.bin1, r.bin2): r.expected_d for r in exp.with_expected(matrix).collect() if r.res == 25000}
+    assert found == {(0, 0): 6.0 / 4, (0, 3): 2.0}
