@@ -6,6 +6,7 @@ import pytest
 
 from chromaloop.operators import expected as exp
 from chromaloop.operators import matrix as mx
+from chromaloop.operators import normalize as nz
 from chromaloop.schemas import CONTACTS_SCHEMA
 
 
@@ -34,3 +35,12 @@ def test_second_bins_are_not_shuffled_to_their_expected_values(matrix):
     assert plan.index(" AS bin2#") < plan.index("Join ")  # operators above come later
     found = {(r.bin1, r.bin2): r.expected_d for r in exp.with_expected(matrix).collect() if r.res == 25000}
     assert found == {(0, 0): 6.0 / 4, (0, 3): 2.0}
+
+
+def test_weights_are_not_broadcast(spark, matrix, tmp_path):
+    spark.createDataFrame(
+        [("s", "chr1", 10000, "VC", b, 2.0) for b in (0, 1)], "sample string, chrom string, res int, norm string, bin long, weight double"
+    ).write.parquet(f"{tmp_path}/weights")
+    normalised = nz.normalize(matrix, spark.read.parquet(f"{tmp_path}/weights"))
+    assert "BroadcastHashJoin" not in normalised._jdf.queryExecution().executedPlan().toString()
+    assert [(r.bin1, r.bin2, r.value_norm) for r in normalised.collect()] == [(0, 1, 6.0)]
