@@ -86,13 +86,13 @@ def _numbered(batches: list[pa.RecordBatch], key: list[str]) -> tuple[pa.Table,
     """The rows as one table, and a number that grows by one wherever a key column changes."""
     table = pa.Table.from_batches(batches).combine_chunks()
     changes = np.zeros(len(table), dtype=bool)
-    for name in key:
-        codes = table.column(name).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    for column in table.select(key).flatten().columns:
+        codes = column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         changes[1:] |= codes[1:] != codes[:-1]
     return table, np.cumsum(changes)
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_blocks(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole blocks, and the block number of each row; rows come sorted by ``key``."""
     kept: list[pa.RecordBatch] = []
     wanted = ROWS_AT_ONCE
@@ -222,7 +222,7 @@ def _score_blocks(model: TileModel, size: int, step: int, key: list[str]):
     by_surroundings = hasattr(model, "radius") and model.radius <= border
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, number in _whole_blocks(batches, key):
+        for table, number in whole_blocks(batches, key):
             i, j, bi, bj, band = (table.column(c).to_numpy() for c in ("bin1", "bin2", "bi", "bj", "band"))
             value = table.column("value").to_numpy()
             value = np.where(np.isnan(value), 0.0, value)

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 import brute
+from chromaloop.operators import dbscan
+from chromaloop.operators.candidates import loop_candidates
 from chromaloop.plans import calling
 from chromaloop.schemas import SCORES_SCHEMA
 
@@ -54,6 +56,14 @@ def test_clusters_match_brute_force(spark, seed):
     assert {(r.sample, r.chrom, r.res, r.bin1, r.bin2): (r.multiplicity, r.cluster) for r in got} == want
 
 
+@pytest.mark.parametrize("side", [3, 7])
+def test_clusters_across_blocks_match_brute_force(spark, side):
+    rows = random_scores(side)
+    found = dbscan.cluster_points(loop_candidates(spark.createDataFrame(rows, SCORES_SCHEMA), presets_df(spark)), side)
+    got = {(r.sample, r.chrom, r.res, r.bin1, r.bin2): (r.multiplicity, r.cluster) for r in found.collect()}
+    assert got == brute.dbscan(rows, PRESETS)
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_loops_match_brute_force(spark, seed):
     rows = random_scores(seed)
