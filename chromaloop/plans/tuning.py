@@ -2,7 +2,8 @@
 
 A setting is a cutoff with a clustering radius and density.  All settings of
 all score sets are clustered together: the setting is part of the key that
-keeps score sets apart, so their number adds rows, not jobs.
+keeps score sets apart, so their number adds rows, not jobs.  Scores are shuffled to
+their blocks once, and repeated for the settings there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chromaloop.operators.candidates import SCORE_SET
-from chromaloop.operators.dbscan import cluster_points
+from chromaloop.operators.dbscan import BLOCK, SIDE, cluster_dealt, dealt_to_blocks
 from chromaloop.operators.loops import summarize_clusters
 from chromaloop.operators.presets import with_presets
 from chromaloop.session import cut_lineage
@@ -73,20 +74,25 @@ def compare_settings(scores: DataFrame, presets: DataFrame) -> DataFrame:
         return F.struct(F.lit(strategy).alias("strategy"), F.lit(value).alias("cutoff"), least.alias("least"))
 
     tried = F.array(*[cutoff("fixed", x, F.lit(x)) for x in FIXED], cutoff("top_share", 1 / TOP_ONE_IN, F.col("least")))
-    kept = (
-        valid.join(top_scores(valid, TOP_ONE_IN), SCORE_SET)
-        .withColumn("tried", F.explode(F.filter(tried, lambda t: F.col("score") >= t["least"])))
-        .select(*SCORE_SET, "bin1", "bin2", "score", "tried.strategy", "tried.cutoff")
-    )
-    kept = cut_lineage(kept, "kept-scores")
-    counts = kept.groupBy(*SCORE_SET, *CUTOFF).agg(F.count("*").alias("n_candidates"))
+
+    def per_cutoff(rows: DataFrame) -> DataFrame:
+        passed = F.explode(F.filter(tried, lambda t: F.col("score") >= t["least"]))
+        return rows.withColumn("tried", passed).select("*", "tried.strategy", "tried.cutoff").drop("tried", "least")
+
+    ranked = valid.join(cut_lineage(top_scores(valid, TOP_ONE_IN), "top-scores"), SCORE_SET)
+    counts = per_cutoff(ranked).groupBy(*SCORE_SET, *CUTOFF).agg(F.count("*").alias("n_candidates"))
 
     clustering = [F.struct(F.lit(e).alias("eps"), F.lit(m).alias("min_samples")) for e, m in product(RADII, DENSITIES)]
-    candidates = kept.withColumn("c", F.explode(F.array(*clustering))).select(
-        F.struct("sample", *CUTOFF, "c.eps", "c.min_samples").alias("sample"),
-        "chrom", "res", "bin1", "bin2", "score", "c.eps", "c.min_samples",
+    dealt = dealt_to_blocks(ranked.withColumn("eps", F.lit(max(RADII))), SIDE).drop("eps").repartition(*BLOCK)
+    points = (
+        per_cutoff(dealt)
+        .groupBy(*BLOCK, *CUTOFF, "bin1", "bin2")
+        .agg(F.count("*").alias("multiplicity"), F.max("score").alias("peak"))
+        .withColumn("c", F.explode(F.array(*clustering)))
+        .select("*", "c.eps", "c.min_samples")
+        .withColumn("sample", F.struct("sample", *SETTING))
     )
-    clustered = cut_lineage(cluster_points(candidates).filter("cluster is not null"), "tried-clusters")
+    clustered = cluster_dealt(points, BLOCK, noise=False)
     peaks = clustered.groupBy(*SCORE_SET, "cluster").agg(
         F.min(F.struct((-F.col("peak")).alias("rank"), "bin1", "bin2")).alias("best")
     )
