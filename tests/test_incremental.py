@@ -67,6 +67,22 @@ def test_matrix_stream_counts_each_row_once(spark, sf001, scratch_dir):
     )
 
 
+def test_matrix_stream_keeps_no_state_but_the_rows_seen(spark, scratch_dir):
+    # Made-up contacts: the second batch brings a copy of the first one's row and another row of its pixels.
+    now = dt.datetime(2026, 1, 1)
+    first, other = ("s", "chr1", 1000, "chr1", 7000, 2.0, 1, now), ("s", "chr1", 7500, "chr1", 1500, 3.0, 1, now)
+    sizes = spark.createDataFrame([("chr1", 100_000)], "chrom string, length long")
+    work = os.path.join(scratch_dir, "work")
+    for k, rows in enumerate([[first], [first, other]]):
+        spark.createDataFrame(rows, CONTACTS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/batch{k}.parquet")
+        stream = spark.readStream.schema(CONTACTS_SCHEMA).parquet(f"{scratch_dir}/in/*")
+        query = start_matrix_stream(stream, sizes, f"{work}/log", f"{work}/ckpt")
+        query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+    got = {(r.res, r.bin1, r.bin2): r.value for r in read_matrix(spark, f"{work}/log").collect()}
+    assert got == {(5000, 0, 1): 5.0, (10000, 0, 0): 5.0, (25000, 0, 0): 5.0}
+
+
 def test_loading_in_pieces_and_twice_gives_the_clean_table(spark, sf001, scratch_dir):
     contacts = read_table(spark, sf001, "hic_contacts")
     sizes = read_table(spark, sf001, "chrom_sizes")
