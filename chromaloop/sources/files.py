@@ -69,13 +69,16 @@ def parse_scores(lines: DataFrame) -> DataFrame:
 
     Comments and blank lines are left out.
     """
-    tok = _tokens(F.col("text"))
-    bins = [F.coalesce(F.get(tok, k).try_cast("long"), F.get(tok, k).try_cast("double").try_cast("long")) for k in (0, 1)]
-    score = F.get(tok, 2).try_cast("double")
-    readable = bins[0].isNotNull() & bins[1].isNotNull() & score.isNotNull()
-    columns = {"bin1": bins[0], "bin2": bins[1], "score": score}
-    return lines.filter(~F.col("text").rlike(r"^\s*(#|$)")).withColumns(
-        {name: F.when(readable, c) for name, c in columns.items()}
+
+    def columns(token: Column) -> Column:
+        bins = [F.coalesce(F.get(token, k).try_cast("long"), F.get(token, k).try_cast("double").try_cast("long")) for k in (0, 1)]
+        score = F.get(token, 2).try_cast("double")
+        readable = bins[0].isNotNull() & bins[1].isNotNull() & score.isNotNull()
+        return F.struct(*[F.when(readable, c).alias(name) for name, c in zip(("bin1", "bin2", "score"), (*bins, score), strict=True)])
+
+    # A generated row takes a line apart once, however many columns and filters use it.
+    return lines.filter(~F.col("text").rlike(r"^\s*(#|$)")).select(
+        "*", F.inline(F.transform(F.array(_tokens(F.col("text"))), columns))
     )
 
 
@@ -106,7 +109,7 @@ def read_loop_files(spark: SparkSession, path: str, keys: str) -> DataFrame:
         *[F.col(k).alias(f"_{k}") for k in names], *[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(fields)]
     )
     headers = lines.filter(is_header).select(*[F.col(k).alias(f"_{k}") for k in names], F.col("text").alias("header"))
-    return headers.join(loops, [f"_{k}" for k in names], "left")
+    return headers.join(loops.hint("merge"), [f"_{k}" for k in names], "left")
 
 
 def read_bedpe(spark: SparkSession, paths: list[str], resolutions: list[int]) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from chromaloop.jobs.outputs import loop_files_from_score_files
 from chromaloop.sources import files as io
 from chromaloop.schemas import BEDPE_HEADER
@@ -60,6 +62,24 @@ def test_dump_text_files_read_back_in_line_order(spark, scratch_dir):
     assert got == [(0, 5000, 2.0), (5000, 5000, 3.5)]
 
 
+def test_score_lines_are_taken_apart_once(spark):
+    lines = spark.createDataFrame([(" 1\t2.0  0.5 ",), ("1 2",), ("# 1 2 3",), ("1 x 0.5",)], "text string")
+    scores = io.parse_scores(lines)
+    plan = scores.filter("score is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert [tuple(r) for r in scores.collect()] == [
+        (" 1\t2.0  0.5 ", 1, 2, 0.5), ("1 2", None, None, None), ("1 x 0.5", None, None, None)
+    ]
+
+
+def test_loop_files_are_read_without_gathering_their_loops(spark, scratch_dir):
+    loops = spark.createDataFrame([("S", "chr1", 0, 5000, "chr1", 40000, 45000, ".", 0.8, "0,0,0", 5000)], LOOPS)
+    io.write_bedpe(loops, loops.select("sample", F.col("chr1").alias("chrom"), "res"), f"{scratch_dir}/loops")
+    back = io.read_loop_files(spark, f"{scratch_dir}/loops", "sample string, chr1 string, res int")
+    assert "BroadcastHashJoin" not in back._jdf.queryExecution().executedPlan().toString()
+    assert [(r.header, r.x1, r.y1) for r in back.collect()] == [(BEDPE_HEADER, 0, 40000)]
+
+
 def test_loop_files_from_score_files(spark, scratch_dir):
     # Made-up scores: one patch makes a loop on chr1, chr2 has none; one line is unreadable on purpose.
     patch = [f"{100 + a} {200 + b} 0.99{a}" for a in range(3) for b in range(3)]
