@@ -44,3 +44,8 @@ def test_weights_are_not_broadcast(spark, matrix, tmp_path):
     normalised = nz.normalize(matrix, spark.read.parquet(f"{tmp_path}/weights"))
     assert "BroadcastHashJoin" not in normalised._jdf.queryExecution().executedPlan().toString()
     assert [(r.bin1, r.bin2, r.value_norm) for r in normalised.collect()] == [(0, 1, 6.0)]
+
+
+def test_pixels_are_not_sorted_to_find_expected_values(matrix):
+    plan = exp.with_expected(matrix)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ShuffledHashJoin") < plan.index("HashAggregate")  # the join that pixels take part in
