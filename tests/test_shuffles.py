@@ -49,3 +49,11 @@ def test_weights_are_not_broadcast(spark, matrix, tmp_path):
 def test_pixels_are_not_sorted_to_find_expected_values(matrix):
     plan = exp.with_expected(matrix)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("ShuffledHashJoin") < plan.index("HashAggregate")  # the join that pixels take part in
+
+
+def test_pixels_are_not_sorted_to_find_their_weights(matrix):
+    normalised = nz.coverage_normalized(matrix)
+    assert normalised._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == 4  # both ends, for totals and result
+    # At 25 kb: bins 0 and 3 have row sums 8 and 2, so 6 / 64 and 2 / 16 are rescaled to add up to 8.
+    found = {(r.bin1, r.bin2): round(r.value_norm, 9) for r in normalised.collect() if r.res == 25000}
+    assert found == {(0, 0): round(24 / 7, 9), (0, 3): round(32 / 7, 9)}
